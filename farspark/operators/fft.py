@@ -73,7 +73,7 @@ def distributed_farthest_first(points: DataFrame, keys, k: str = "k",
         else:
             nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
         far = (nxt.groupBy(*keys)
-               .agg(F.max(F.struct(F.col("_d2"), (-F.col("point_id")).alias("_nid"),
+               .agg(F.max(F.struct(F.col("_d2"), F.bitwise_not(F.col("point_id")).alias("_nid"),
                                    F.col("x"), F.col("y"))).alias("f"))
                .collect())
         if held is not None:
@@ -86,7 +86,7 @@ def distributed_farthest_first(points: DataFrame, keys, k: str = "k",
             f = row["f"]
             radii.append((*key, rnd, math.sqrt(f["_d2"])))
             if rnd < limit[key] and f["_d2"] > 0:
-                centers.append((*key, rnd + 1, -f["_nid"], f["x"], f["y"]))
+                centers.append((*key, rnd + 1, ~f["_nid"], f["x"], f["y"]))
                 active.append((*key, f["x"], f["y"]))
         rnd += 1
     if held is not None:
