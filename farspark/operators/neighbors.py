@@ -13,9 +13,11 @@ Plan, all on Spark:
    D).  Using the two bounding boxes, a cell pair is ``full`` (every pair within D),
    ``none`` (no pair within D) or ``partial``.  The box bounds are exact for rounded
    arithmetic because subtraction, squaring and addition are monotone.
-4. Full pairs add whole cell sizes: no per-point work.  For partial pairs each
-   coordinate of the cell is tested against the other cell's box the same way, and only
-   when that is still undecided are coordinates compared one by one.
+4. Each coordinate meets the cells of its cell's non-``none`` pairs.  Full pairs add the
+   whole cell size; for partial pairs the coordinate is tested against the other cell's
+   box the same way, and only when that is still undecided are coordinates compared one
+   by one.  The lower bounds are window sums over the partitioning the joins already
+   produce, so they cost no extra shuffle.
 
 When only outliers are wanted (at most M neighbours), a cell whose full neighbours
 already exceed M is dropped before any per-point work, and so is a coordinate whose
@@ -27,7 +29,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farspark.functions.geometry import (box_max_sq, box_min_sq, boxes_max_sq, boxes_min_sq,
@@ -46,16 +48,14 @@ class NeighborCounts:
     """Intermediate tables of one neighbour count, reused by several queries.
 
     ``coords``  keys, params, x, y, w, i, j
-    ``pairs``   cell pairs of candidate cells: keys, params, i, j, ti, tj, tsize, t box, kind
-    ``counts``  candidate coordinates with exact ``n_neighbors``
-    ``checks``  coordinate pairs compared one by one: keys, x, y, qx, qy, qw (matches only)
-    ``box_full`` coordinate-to-cell pairs decided as full: keys, x, y, ti, tj
+    ``links``   coordinate-to-cell rows of candidate coordinates: keys, x, y, ti, tj, pkind
+    ``checks``  coordinate pairs compared one by one that matched: keys, x, y, qx, qy, qw
+    ``counts``  candidate coordinates with exact ``n_neighbors``: keys, params, x, y, w, i, j, n_neighbors
     """
     coords: DataFrame
-    pairs: DataFrame
-    counts: DataFrame
+    links: DataFrame
     checks: DataFrame
-    box_full: DataFrame
+    counts: DataFrame
     keys: tuple
     params: tuple
 
@@ -80,59 +80,51 @@ def count_neighbors(points: DataFrame, keys, d: str = "d", m: str | None = None)
         F.min("x").alias("minx"), F.max("x").alias("maxx"),
         F.min("y").alias("miny"), F.max("y").alias("maxy"))
 
+    # Cell pairs within the 7x7 block, classified by their bounding boxes.
     src = (cells.select(*keys, *params, "i", "j", *_BOX, F.inline(_offsets7()))
            .withColumns({"ti": F.col("i") + F.col("_a"), "tj": F.col("j") + F.col("_b")})
            .drop("_a", "_b"))
     tgt = cells.select(*keys, F.col("i").alias("ti"), F.col("j").alias("tj"),
                        F.col("size").alias("tsize"), *[F.col(b).alias("t" + b) for b in _BOX])
-    joined = src.join(tgt, [*keys, "ti", "tj"])
-    upper = boxes_max_sq(*_BOX, *["t" + b for b in _BOX])
-    lower = boxes_min_sq(*_BOX, *["t" + b for b in _BOX])
-    pairs = (joined.withColumn("kind", F.when(upper <= dd, F.lit("full"))
-                               .when(lower > dd, F.lit("none")).otherwise(F.lit("partial")))
+    tb = ["t" + b for b in _BOX]
+    upper = boxes_max_sq(*_BOX, *tb)
+    lower = boxes_min_sq(*_BOX, *tb)
+    pairs = (src.join(tgt, [*keys, "ti", "tj"])
+             .withColumn("kind", F.when(upper <= dd, F.lit("full"))
+                         .when(lower > dd, F.lit("none")).otherwise(F.lit("partial")))
              .filter(F.col("kind") != "none")
-             .drop(*_BOX)
-             .persist(StorageLevel.MEMORY_AND_DISK))
-
-    base = pairs.groupBy(*keys, *params, "i", "j").agg(
-        F.sum(F.when(F.col("kind") == "full", F.col("tsize")).otherwise(0)).alias("base"))
+             .drop(*_BOX))
     if m is not None:
-        base = base.filter(F.col("base") <= F.col(m))
-        pairs = pairs.join(base.select(*keys, "i", "j"), [*keys, "i", "j"], "left_semi")
-
-    cand = coords.join(base.select(*keys, "i", "j", "base"), [*keys, "i", "j"])
-
-    partial = pairs.filter(F.col("kind") == "partial").drop("kind")
-    pt = cand.select(*keys, "i", "j", "x", "y").join(partial, [*keys, "i", "j"])
-    tb = ["t" + b for b in _BOX]
-    pt = pt.withColumn("pkind", F.when(box_max_sq("x", "y", *tb) <= dd, F.lit("full"))
-                       .when(box_min_sq("x", "y", *tb) > dd, F.lit("none")).otherwise(F.lit("partial")))
-    pt = pt.filter(F.col("pkind") != "none")
-    box_full = pt.filter(F.col("pkind") == "full").select(*keys, "x", "y", "ti", "tj")
-
-    extra = pt.groupBy(*keys, "x", "y").agg(
-        F.sum(F.when(F.col("pkind") == "full", F.col("tsize")).otherwise(0)).alias("box_extra"))
-    lb = (cand.join(extra, [*keys, "x", "y"], "left")
-          .withColumn("lb", F.col("base") + F.coalesce(F.col("box_extra"), F.lit(0)))
-          .drop("box_extra"))
+        # Whole cells already holding more than m certain neighbours are inliers.
+        per_cell = Window.partitionBy(*keys, "i", "j")
+        base = F.sum(F.when(F.col("kind") == "full", F.col("tsize")).otherwise(0)).over(per_cell)
+        pairs = pairs.withColumn("_base", base).filter(F.col("_base") <= F.col(m)).drop("_base")
+
+    # Each coordinate against each non-empty cell around it: decided by the box or not.
+    links = (coords.select(*keys, "i", "j", "x", "y").join(pairs, [*keys, "i", "j"])
+             .withColumn("pkind", F.when(F.col("kind") == "full", F.lit("full"))
+                         .when(box_max_sq("x", "y", *tb) <= dd, F.lit("full"))
+                         .when(box_min_sq("x", "y", *tb) > dd, F.lit("none"))
+                         .otherwise(F.lit("partial")))
+             .filter(F.col("pkind") != "none"))
+    per_coord = Window.partitionBy(*keys, "i", "j", "x", "y")
+    links = links.withColumn("_lb", F.sum(F.when(F.col("pkind") == "full", F.col("tsize")).otherwise(0))
+                             .over(per_coord))
     if m is not None:
-        lb = lb.filter(F.col("lb") <= F.col(m))
+        links = links.filter(F.col("_lb") <= F.col(m))
 
-    to_check = pt.filter(F.col("pkind") == "partial").select(*keys, *params, "x", "y", "ti", "tj")
-    if m is not None:
-        to_check = to_check.join(lb.select(*keys, "x", "y"), [*keys, "x", "y"], "left_semi")
+    decided = links.groupBy(*keys, *params, "i", "j", "x", "y").agg(F.max("_lb").alias("_part"))
     q = coords.select(*keys, F.col("i").alias("ti"), F.col("j").alias("tj"),
                       F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("w").alias("qw"))
-    checks = (to_check.join(q, [*keys, "ti", "tj"])
-              .filter(sq_dist("x", "y", "qx", "qy") <= dd)
-              .select(*keys, "x", "y", "qx", "qy", "qw"))
-    matched = checks.groupBy(*keys, "x", "y").agg(F.sum("qw").alias("pair_extra"))
-
-    counts = (lb.join(matched, [*keys, "x", "y"], "left")
-              .withColumn("n_neighbors",
-                          (F.col("lb") + F.coalesce(F.col("pair_extra"), F.lit(0))).cast("bigint"))
-              .drop("pair_extra", "lb", "base"))
-    return NeighborCounts(coords, pairs, counts, checks, box_full, keys, params)
+    checks = (links.filter(F.col("pkind") == "partial").select(*keys, *params, "i", "j", "x", "y", "ti", "tj")
+              .join(q, [*keys, "ti", "tj"])
+              .filter(sq_dist("x", "y", "qx", "qy") <= dd))
+    summed = (decided.unionByName(checks.select(*keys, *params, "i", "j", "x", "y", F.col("qw").alias("_part")))
+              .groupBy(*keys, *params, "i", "j", "x", "y")
+              .agg(F.sum("_part").cast("bigint").alias("n_neighbors")))
+    counts = summed.join(coords.select(*keys, "x", "y", "w"), [*keys, "x", "y"])
+    return NeighborCounts(coords, links.select(*keys, "x", "y", "ti", "tj", "pkind"),
+                          checks.select(*keys, "x", "y", "qx", "qy", "qw"), counts, keys, params)
 
 
 def point_neighbor_counts(points: DataFrame, keys, d: str = "d") -> DataFrame:
@@ -156,17 +148,13 @@ def outlier_neighbor_pairs(points: DataFrame, keys, d: str = "d", m: str = "m")
     """
     nc = count_neighbors(points, keys, d, m)
     keys = list(keys)
-    outl = nc.counts.filter(F.col("n_neighbors") <= F.col(m)).select(*keys, "x", "y", "i", "j")
+    outl = nc.counts.filter(F.col("n_neighbors") <= F.col(m)).select(*keys, "x", "y")
     q = nc.coords.select(*keys, F.col("i").alias("ti"), F.col("j").alias("tj"),
                          F.col("x").alias("qx"), F.col("y").alias("qy"))
-    full_cells = (outl.join(nc.pairs.filter(F.col("kind") == "full").select(*keys, "i", "j", "ti", "tj"),
-                            [*keys, "i", "j"])
-                  .join(q, [*keys, "ti", "tj"]).select(*keys, "x", "y", "qx", "qy"))
-    full_boxes = (nc.box_full.join(outl.select(*keys, "x", "y"), [*keys, "x", "y"], "left_semi")
-                  .join(q, [*keys, "ti", "tj"]).select(*keys, "x", "y", "qx", "qy"))
-    checked = (nc.checks.join(outl.select(*keys, "x", "y"), [*keys, "x", "y"], "left_semi")
-               .select(*keys, "x", "y", "qx", "qy"))
-    coord_pairs = full_cells.unionByName(full_boxes).unionByName(checked)
+    whole = (nc.links.filter(F.col("pkind") == "full").join(outl, [*keys, "x", "y"], "left_semi")
+             .join(q, [*keys, "ti", "tj"]).select(*keys, "x", "y", "qx", "qy"))
+    checked = nc.checks.join(outl, [*keys, "x", "y"], "left_semi").select(*keys, "x", "y", "qx", "qy")
+    coord_pairs = whole.unionByName(checked)
     p_ids = points.select(*keys, "x", "y", "point_id")
     q_ids = points.select(*keys, F.col("x").alias("qx"), F.col("y").alias("qy"),
                           F.col("point_id").alias("neighbor_id"))
