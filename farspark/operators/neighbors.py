@@ -48,12 +48,14 @@ class NeighborCounts:
     """Intermediate tables of one neighbour count, reused by several queries.
 
     ``coords``  keys, params, x, y, w, i, j
-    ``links``   coordinate-to-cell rows of candidate coordinates: keys, x, y, ti, tj, pkind
+    ``full_cells`` cell pairs whose every point pair is within D: keys, i, j, ti, tj
+    ``full_links`` coordinate-to-cell pairs decided as fully inside: keys, x, y, ti, tj
     ``checks``  coordinate pairs compared one by one that matched: keys, x, y, qx, qy, qw
     ``counts``  candidate coordinates with exact ``n_neighbors``: keys, params, x, y, w, i, j, n_neighbors
     """
     coords: DataFrame
-    links: DataFrame
+    full_cells: DataFrame
+    full_links: DataFrame
     checks: DataFrame
     counts: DataFrame
     keys: tuple
@@ -94,22 +96,33 @@ def count_neighbors(points: DataFrame, keys, d: str = "d", m: str | None = None)
                          .when(lower > dd, F.lit("none")).otherwise(F.lit("partial")))
              .filter(F.col("kind") != "none")
              .drop(*_BOX))
+    # Certain neighbours of every point of a cell: the sizes of its fully-inside cells.
+    per_cell = Window.partitionBy(*keys, "i", "j")
+    pairs = pairs.withColumn("_base", F.sum(F.when(F.col("kind") == "full", F.col("tsize")).otherwise(0))
+                             .over(per_cell))
     if m is not None:
         # Whole cells already holding more than m certain neighbours are inliers.
-        per_cell = Window.partitionBy(*keys, "i", "j")
-        base = F.sum(F.when(F.col("kind") == "full", F.col("tsize")).otherwise(0)).over(per_cell)
-        pairs = pairs.withColumn("_base", base).filter(F.col("_base") <= F.col(m)).drop("_base")
-
-    # Each coordinate against each non-empty cell around it: decided by the box or not.
-    links = (coords.select(*keys, "i", "j", "x", "y").join(pairs, [*keys, "i", "j"])
-             .withColumn("pkind", F.when(F.col("kind") == "full", F.lit("full"))
+        pairs = pairs.filter(F.col("_base") <= F.col(m))
+
+    # Each coordinate meets the straddling cells around it, plus its own cell, whose
+    # row carries the cell-level sum; fully-inside cells need no per-coordinate row.
+    own = (F.col("ti") == F.col("i")) & (F.col("tj") == F.col("j"))
+    slim = pairs.filter((F.col("kind") == "partial") | own)
+    # This join and the pairwise one below emit many rows per input row; their sides are
+    # hash-partitioned to the session's shuffle width explicitly so that adaptive
+    # execution, which sizes partitions by input bytes, does not squeeze the output into
+    # a few tasks.
+    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = (coords.select(*keys, "i", "j", "x", "y").repartition(parts, *keys, "i", "j")
+             .join(slim.repartition(parts, *keys, "i", "j"), [*keys, "i", "j"])
+             .withColumn("pkind", F.when(F.col("kind") == "full", F.lit("carrier"))
                          .when(box_max_sq("x", "y", *tb) <= dd, F.lit("full"))
                          .when(box_min_sq("x", "y", *tb) > dd, F.lit("none"))
                          .otherwise(F.lit("partial")))
              .filter(F.col("pkind") != "none"))
     per_coord = Window.partitionBy(*keys, "i", "j", "x", "y")
-    links = links.withColumn("_lb", F.sum(F.when(F.col("pkind") == "full", F.col("tsize")).otherwise(0))
-                             .over(per_coord))
+    links = links.withColumn("_lb", F.max("_base").over(per_coord)
+                             + F.sum(F.when(F.col("pkind") == "full", F.col("tsize")).otherwise(0)).over(per_coord))
     if m is not None:
         links = links.filter(F.col("_lb") <= F.col(m))
 
@@ -117,13 +130,15 @@ def count_neighbors(points: DataFrame, keys, d: str = "d", m: str | None = None)
     q = coords.select(*keys, F.col("i").alias("ti"), F.col("j").alias("tj"),
                       F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("w").alias("qw"))
     checks = (links.filter(F.col("pkind") == "partial").select(*keys, *params, "i", "j", "x", "y", "ti", "tj")
-              .join(q, [*keys, "ti", "tj"])
+              .repartition(parts, *keys, "ti", "tj")
+              .join(q.repartition(parts, *keys, "ti", "tj"), [*keys, "ti", "tj"])
               .filter(sq_dist("x", "y", "qx", "qy") <= dd))
     summed = (decided.unionByName(checks.select(*keys, *params, "i", "j", "x", "y", F.col("qw").alias("_part")))
               .groupBy(*keys, *params, "i", "j", "x", "y")
               .agg(F.sum("_part").cast("bigint").alias("n_neighbors")))
     counts = summed.join(coords.select(*keys, "x", "y", "w"), [*keys, "x", "y"])
-    return NeighborCounts(coords, links.select(*keys, "x", "y", "ti", "tj", "pkind"),
+    return NeighborCounts(coords, pairs.filter(F.col("kind") == "full").select(*keys, "i", "j", "ti", "tj"),
+                          links.filter(F.col("pkind") == "full").select(*keys, "x", "y", "ti", "tj"),
                           checks.select(*keys, "x", "y", "qx", "qy", "qw"), counts, keys, params)
 
 
@@ -148,11 +163,14 @@ def outlier_neighbor_pairs(points: DataFrame, keys, d: str = "d", m: str = "m")
     """
     nc = count_neighbors(points, keys, d, m)
     keys = list(keys)
-    outl = nc.counts.filter(F.col("n_neighbors") <= F.col(m)).select(*keys, "x", "y")
+    outl = nc.counts.filter(F.col("n_neighbors") <= F.col(m)).select(*keys, "x", "y", "i", "j")
     q = nc.coords.select(*keys, F.col("i").alias("ti"), F.col("j").alias("tj"),
                          F.col("x").alias("qx"), F.col("y").alias("qy"))
-    whole = (nc.links.filter(F.col("pkind") == "full").join(outl, [*keys, "x", "y"], "left_semi")
-             .join(q, [*keys, "ti", "tj"]).select(*keys, "x", "y", "qx", "qy"))
+    whole_cells = (outl.join(nc.full_cells, [*keys, "i", "j"])
+                   .join(q, [*keys, "ti", "tj"]).select(*keys, "x", "y", "qx", "qy"))
+    whole = (nc.full_links.join(outl.select(*keys, "x", "y"), [*keys, "x", "y"], "left_semi")
+             .join(q, [*keys, "ti", "tj"]).select(*keys, "x", "y", "qx", "qy")).unionByName(whole_cells)
+    outl = outl.select(*keys, "x", "y")
     checked = nc.checks.join(outl, [*keys, "x", "y"], "left_semi").select(*keys, "x", "y", "qx", "qy")
     coord_pairs = whole.unionByName(checked)
     p_ids = points.select(*keys, "x", "y", "point_id")
