@@ -22,7 +22,8 @@ from farspark.sources.items import (item_events, item_lines, malformed_stream_li
                                     out_of_order_events as _out_of_order, positioned_items,
                                     redelivered_events as _redelivered, stream_catalog,
                                     stream_ingest_stats as _ingest)
-from farspark.streaming.item_stream import event_stream, land_items, run_prefix
+from farspark.streaming.item_stream import (EVENT_SCHEMA, event_stream, land_items, land_lines, run_prefix,
+                                          socket_lines)
 
 DEFAULT_N = 5000
 DEFAULT_SEED = 42
@@ -228,3 +229,24 @@ def running_frequent_items(spark: SparkSession, path: str, n: int = DEFAULT_N) -
     run_prefix(spark, event_stream(spark, path), n, out, report)
     return (spark.read.schema("stream_id int, item bigint, cnt bigint, n_items bigint, batch bigint")
             .parquet(f"{out}/reports").select("batch", "stream_id", "n_items", "item", "cnt"))
+
+
+def frequent_items_from_lines(spark: SparkSession, lines: DataFrame, catalog: DataFrame, n: int = DEFAULT_N,
+                              seed: int = DEFAULT_SEED, out_dir: str | None = None) -> DataFrame:
+    """The frequent-items job over a live stream of bare item lines (a socket or text files).
+
+    Lines are landed with offsets until n have arrived, then read back as a delivery log
+    by the same streaming prefix job as the table form; ``catalog`` holds the stream's
+    phi, epsilon and delta under stream_id 1.
+    """
+    out_dir = out_dir or job_dir(spark, "frequent_items_from_lines")
+    log = land_lines(spark, lines, f"{out_dir}/landing", n=n)
+    events = spark.readStream.schema(EVENT_SCHEMA).parquet(log)
+    pre = run_prefix(spark, events, n, f"{out_dir}/prefix")
+    return _Results(pre, catalog, n, seed).report()
+
+
+def frequent_items_from_socket(spark: SparkSession, host: str, port: int, catalog: DataFrame,
+                               n: int = DEFAULT_N, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The frequent-items job reading item lines live from ``host:port`` until n arrive."""
+    return frequent_items_from_lines(spark, socket_lines(spark, host, port), catalog, n, seed)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farspark.functions.parsing import parse_item
@@ -133,3 +133,65 @@ def run_prefix(spark: SparkSession, events: DataFrame, n: int, out_dir: str,
         return spark.createDataFrame([], "stream_id int, offset bigint, seq bigint, item bigint")
     final = spark.read.schema(ITEM_SCHEMA).parquet(f"{state_root}/epoch={done[-1]}")
     return positioned_items(final)
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Item lines read live from a TCP socket, one ``value`` per line.
+
+    Spark's socket source keeps no replayable log, so a failed job cannot resume from
+    it; land the lines with :func:`land_lines` and read the landed log instead.
+    """
+    return (spark.readStream.format("socket").option("host", host).option("port", str(port))
+            .option("numPartitions", "1").load())
+
+
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Item lines from text files arriving in a folder, one ``value`` per line."""
+    return spark.readStream.format("text").load(path)
+
+
+def land_lines(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | None = None,
+               stream_id: int = 1, poll_seconds: float = 0.5) -> str:
+    """Turn a stream of bare lines into a delivery log with offsets; return the log folder.
+
+    Lines carry no position, so each micro-batch gets offsets after the lines landed
+    before it, in arrival order (the source is read as one partition).  The log is
+    written per micro-batch, with the running total beside it, so a replayed batch
+    rewrites the same offsets.  With ``n`` given, the query stops once n lines are in.
+    """
+    log_dir = f"{out_dir}/events"
+    totals = f"{out_dir}/totals"
+    landed = {"count": 0}
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        done = [e for e in _epochs(spark, totals) if e < epoch]
+        before = 0
+        if done:
+            before = spark.read.parquet(f"{totals}/epoch={done[-1]}").first()["total"]
+        ordered = batch.select(F.col("value").alias("payload"),
+                               F.monotonically_increasing_id().alias("_arrival"))
+        rank = F.row_number().over(Window.orderBy("_arrival"))
+        rows = ordered.select(F.lit(stream_id).cast("int").alias("stream_id"),
+                              (F.lit(before) + rank - 1).cast("bigint").alias("offset"),
+                              F.lit(epoch).cast("bigint").alias("batch_id"),
+                              F.current_timestamp().alias("received_at"), "payload")
+        rows.write.mode("overwrite").parquet(f"{log_dir}/epoch={epoch}")
+        total = before + spark.read.parquet(f"{log_dir}/epoch={epoch}").count()
+        spark.createDataFrame([(total,)], "total bigint").write.mode("overwrite").parquet(f"{totals}/epoch={epoch}")
+        landed["count"] = total
+
+    query = (lines.writeStream.foreachBatch(write)
+             .option("checkpointLocation", f"{out_dir}/checkpoint").start())
+    if n is None:
+        query.processAllAvailable()
+    else:
+        while query.isActive and landed["count"] < n:
+            query.awaitTermination(poll_seconds)
+            if query.exception() is not None:
+                break
+        if query.isActive and landed["count"] < n:
+            query.processAllAvailable()
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return log_dir

@@ -70,3 +70,25 @@ def test_landing_equals_batch_and_quarantines(spark, data_dir, scratch):
     ev = item_events(spark, src)
     assert rows_of(positioned_items(items)) == rows_of(positioned_items(item_lines(ev)))
     assert rows_of(bad) == rows_of(malformed_stream_lines(ev))
+
+
+def test_bare_lines_stream_gets_positions_and_stops(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from farspark.plans.stream_jobs import frequent_items_from_lines
+    from farspark.streaming.item_stream import text_lines
+    # Made-up item lines arriving as three text files.
+    stream = [7, 3, 7, 9, 7, 3, 1, 7, 3, 5, 7, 2, 3, 7, 8, 7, 3, 4, 7, 6, 9, 9]
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    for i, chunk in enumerate([stream[:8], stream[8:16], stream[16:]]):
+        path = os.path.join(inbox, f"part-{i}.txt")
+        with open(path, "w") as fh:
+            fh.write("\n".join(str(v) for v in chunk) + "\n")
+        t = time.time() - 100 + i
+        os.utime(path, (t, t))
+    cat = spark.createDataFrame([(1, "0.25", "0.2", "0.5")], "stream_id int, phi string, epsilon string, delta string") \
+        .select("stream_id", *[F.col(c).cast("decimal(6,4)").alias(c) for c in ("phi", "epsilon", "delta")])
+    out = frequent_items_from_lines(spark, text_lines(spark, inbox), cat, n=20, out_dir=os.path.join(scratch, "job"))
+    exact = sorted(r.item for r in out.filter("method = 'exact'").collect())
+    assert exact == [3, 7]
