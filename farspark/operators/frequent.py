@@ -12,12 +12,12 @@ seed and batch and streaming runs agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farspark.functions import params as P
 from farspark.functions.hashing import uniform
-from farspark.operators.common import checked_broadcast, max_param, top_per_group
+from farspark.operators.common import checked_broadcast, materialize_small
 
 KEY = ["stream_id"]
 
@@ -62,15 +62,31 @@ def threshold_sweep(hist: DataFrame, lengths: DataFrame, phis) -> DataFrame:
 def reservoir_sample(pre: DataFrame, catalog: DataFrame, seed: int = 42) -> DataFrame:
     """A uniform sample without replacement of m = ceil(1/phi) positions per usable stream.
 
-    Keeping the m smallest of independent uniform priorities is a uniform m-subset
-    (the order-statistics view of reservoir sampling), and it merges across tasks: each
-    task keeps its m smallest per stream before the shuffle, so no stream travels whole.
+    Keeping the m smallest of independent uniform priorities is a uniform m-subset (the
+    order-statistics view of reservoir sampling).  To find them without ordering a
+    stream in one task, rows are first cut at a priority t chosen so that a stream of n'
+    items keeps about m + 4*sqrt(m) + 10 of them; a stream left with fewer than min(m, n')
+    candidates (a more than four-sigma event) is redone without the cut, so the result is
+    exact.  Only the candidates, a few times m per stream, are then ranked.
     """
     par = usable_streams(catalog).select("stream_id", P.reservoir_size().alias("m"))
-    m_max = max_param(par, "m")
     scored = pre.join(par, KEY).withColumn("_u", uniform(f"reservoir:{seed}", "stream_id", "offset"))
-    top = top_per_group(scored, KEY, ["_u", "seq"], "m", m_max)
-    return top.select("stream_id", "seq", "item")
+    lengths = stream_lengths(pre).join(par, KEY)
+    keep = F.col("m") + F.lit(4.0) * F.sqrt(F.col("m")) + F.lit(10.0)
+    cuts = lengths.select("stream_id", "m", F.least(F.lit(1.0), keep / F.col("n_items")).alias("_t"),
+                          F.least(F.col("m"), F.col("n_items")).alias("_need"))
+    cuts, _ = materialize_small(cuts)
+    cand = scored.drop("m").join(F.broadcast(cuts), KEY).filter(F.col("_u") <= F.col("_t"))
+    short = (cand.groupBy("stream_id").agg(F.count(F.lit(1)).alias("_got"))
+             .join(cuts, KEY, "right").filter(F.coalesce(F.col("_got"), F.lit(0)) < F.col("_need"))
+             .select("stream_id").collect())
+    if short:
+        redo = [r["stream_id"] for r in short]
+        cand = cand.filter(~F.col("stream_id").isin(redo)).unionByName(
+            scored.drop("m").join(F.broadcast(cuts), KEY).filter(F.col("stream_id").isin(redo)))
+    w = Window.partitionBy(*KEY).orderBy("_u", "seq")
+    return (cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= F.col("m"))
+            .select("stream_id", "seq", "item"))
 
 
 def reservoir_frequent(sample: DataFrame) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farspark.functions.parsing import parse_item
-from farspark.operators.common import top_per_group
 from farspark.sources.items import positioned_items
 
 EVENT_SCHEMA = "stream_id int, offset bigint, batch_id bigint, received_at timestamp, payload string"
@@ -117,8 +116,8 @@ def run_prefix(spark: SparkSession, events: DataFrame, n: int, out_dir: str,
         done = [e for e in _epochs(spark, state_root) if e < epoch]
         if done:
             new = spark.read.schema(ITEM_SCHEMA).parquet(f"{state_root}/epoch={done[-1]}").unionByName(new)
-        kept = top_per_group(new.dropDuplicates(["stream_id", "offset"]).withColumn("_n", F.lit(n)),
-                             ["stream_id"], ["offset"], "_n", n).select("stream_id", "offset", "item")
+        kept = (positioned_items(new.dropDuplicates(["stream_id", "offset"]))
+                .filter(F.col("seq") <= F.lit(n)).select("stream_id", "offset", "item"))
         kept.write.mode("overwrite").parquet(f"{state_root}/epoch={epoch}")
         parsed.unpersist()
         if on_epoch is not None:
@@ -168,13 +167,20 @@ def land_lines(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | Non
         before = 0
         if done:
             before = spark.read.parquet(f"{totals}/epoch={done[-1]}").first()["total"]
-        ordered = batch.select(F.col("value").alias("payload"),
-                               F.monotonically_increasing_id().alias("_arrival"))
-        rank = F.row_number().over(Window.orderBy("_arrival"))
-        rows = ordered.select(F.lit(stream_id).cast("int").alias("stream_id"),
-                              (F.lit(before) + rank - 1).cast("bigint").alias("offset"),
-                              F.lit(epoch).cast("bigint").alias("batch_id"),
-                              F.current_timestamp().alias("received_at"), "payload")
+        # Arrival order is partition order, then row order: number the rows by the sizes
+        # of the partitions before them (one small row per partition), not in one task.
+        tagged = batch.select(F.col("value").alias("payload"),
+                              F.spark_partition_id().alias("_part"),
+                              F.monotonically_increasing_id().alias("_mid"))
+        sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+        sizes = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(
+            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        pos = F.col("_before") + (F.col("_mid") - F.col("_first"))
+        rows = (tagged.join(F.broadcast(sizes.select("_part", "_first", "_before")), "_part")
+                .select(F.lit(stream_id).cast("int").alias("stream_id"),
+                        (F.lit(before) + pos).cast("bigint").alias("offset"),
+                        F.lit(epoch).cast("bigint").alias("batch_id"),
+                        F.current_timestamp().alias("received_at"), "payload"))
         rows.write.mode("overwrite").parquet(f"{log_dir}/epoch={epoch}")
         total = before + spark.read.parquet(f"{log_dir}/epoch={epoch}").count()
         spark.createDataFrame([(total,)], "total bigint").write.mode("overwrite").parquet(f"{totals}/epoch={epoch}")
