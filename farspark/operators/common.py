@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Largest number of rows sent to every task as a broadcast side.
 BROADCAST_ROWS = 200_000
 
+# Largest per-group limit for which Spark inserts a group limit before the shuffle
+# (the default of spark.sql.optimizer.windowGroupLimitThreshold).
+GROUP_LIMIT_ROWS = 1000
+
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is at most ``max_rows``.

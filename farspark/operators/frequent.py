@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from farspark.functions import params as P
 from farspark.functions.hashing import uniform
-from farspark.operators.common import checked_broadcast, materialize_small
+from farspark.operators.common import (GROUP_LIMIT_ROWS, checked_broadcast, materialize_small, max_param,
+                                       top_per_group)
 
 KEY = ["stream_id"]
 
@@ -67,10 +68,15 @@ def reservoir_sample(pre: DataFrame, catalog: DataFrame, seed: int = 42) -> Data
     stream in one task, rows are first cut at a priority t chosen so that a stream of n'
     items keeps about m + 4*sqrt(m) + 10 of them; a stream left with fewer than min(m, n')
     candidates (a more than four-sigma event) is redone without the cut, so the result is
-    exact.  Only the candidates, a few times m per stream, are then ranked.
+    exact.  Only the candidates, a few times m per stream, are then ranked.  When every m
+    is within Spark's window group limit, the per-task limit does the same in one pass.
     """
     par = usable_streams(catalog).select("stream_id", P.reservoir_size().alias("m"))
     scored = pre.join(par, KEY).withColumn("_u", uniform(f"reservoir:{seed}", "stream_id", "offset"))
+    m_max = max_param(par, "m")
+    if m_max <= GROUP_LIMIT_ROWS:
+        # Small m: each task keeps its m smallest per stream before the shuffle.
+        return top_per_group(scored, KEY, ["_u", "seq"], "m", m_max).select("stream_id", "seq", "item")
     lengths = stream_lengths(pre).join(par, KEY)
     keep = F.col("m") + F.lit(4.0) * F.sqrt(F.col("m")) + F.lit(10.0)
     cuts = lengths.select("stream_id", "m", F.least(F.lit(1.0), keep / F.col("n_items")).alias("_t"),

@@ -44,3 +44,13 @@ def test_sticky_estimates_and_misses(spark):
     assert hits / N_STREAMS >= 1 - 0.1 - 0.05
     true_cnt = {r.item: r.cnt for r in hist.filter("stream_id = 1").collect()}
     assert all(true_cnt[r.item] >= 0.1 * n for r in reported.collect())
+
+
+def test_reservoir_cut_path_equals_group_limit_path(spark, monkeypatch):
+    from farspark.operators import frequent as FQ
+    stream = list(range(300))
+    pre, cat = many_streams(spark, stream, "0.05", "0.01", "0.1")
+    fast = sorted(tuple(r) for r in FQ.reservoir_sample(pre, cat, seed=2).collect())
+    monkeypatch.setattr(FQ, "GROUP_LIMIT_ROWS", 0)
+    cut = sorted(tuple(r) for r in FQ.reservoir_sample(pre, cat, seed=2).collect())
+    assert fast == cut and len(fast) == 20 * N_STREAMS
