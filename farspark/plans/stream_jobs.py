@@ -22,8 +22,8 @@ from farspark.sources.items import (item_events, item_lines, malformed_stream_li
                                     out_of_order_events as _out_of_order, positioned_items,
                                     redelivered_events as _redelivered, stream_catalog,
                                     stream_ingest_stats as _ingest)
-from farspark.streaming.item_stream import (EVENT_SCHEMA, event_stream, land_items, land_lines, run_prefix,
-                                          socket_lines)
+from farspark.streaming.item_stream import (EVENT_SCHEMA, event_stream, land_items, land_lines, latest_epoch,
+                                          previous_epoch, run_prefix, socket_lines)
 
 DEFAULT_N = 5000
 DEFAULT_SEED = 42
@@ -180,53 +180,98 @@ def cross_stream_frequent_items(spark: SparkSession, path: str, n: int = DEFAULT
 
 # ---------------------------------------------------------------- streaming jobs
 
-def read_item_stream(spark: SparkSession, path: str) -> DataFrame:
+def read_item_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Land the delivery log with Structured Streaming and return the positioned item table."""
     out = job_dir(spark, "read_item_stream")
-    items, _ = land_items(spark, event_stream(spark, path), out)
+    items, _ = land_items(spark, event_stream(spark, path, max_files_per_trigger=files_per_batch), out)
     return positioned_items(items)
 
 
-def _stream_prefix(spark, path, n, name, on_epoch=None):
-    return run_prefix(spark, event_stream(spark, path), n, job_dir(spark, name), on_epoch)
+def _stream_prefix(spark, path, n, name, on_epoch=None, files_per_batch=None):
+    return run_prefix(spark, event_stream(spark, path, max_files_per_trigger=files_per_batch), n,
+                      job_dir(spark, name), on_epoch)
 
 
-def stream_prefix(spark: SparkSession, path: str, n: int = DEFAULT_N) -> DataFrame:
-    return _stream_prefix(spark, path, n, "stream_prefix").select("stream_id", "seq", "item")
+def stream_prefix(spark: SparkSession, path: str, n: int = DEFAULT_N, files_per_batch: int | None = None) -> DataFrame:
+    return _stream_prefix(spark, path, n, "stream_prefix", files_per_batch=files_per_batch).select(
+        "stream_id", "seq", "item")
 
 
-def stream_histogram(spark: SparkSession, path: str, n: int = DEFAULT_N) -> DataFrame:
-    return FQ.histogram(_stream_prefix(spark, path, n, "stream_histogram"))
+HIST_SCHEMA = "stream_id int, item bigint, cnt bigint"
 
 
-def reservoir_sample(spark: SparkSession, path: str, n: int = DEFAULT_N, seed: int = DEFAULT_SEED) -> DataFrame:
-    pre = _stream_prefix(spark, path, n, "reservoir_sample")
-    return FQ.reservoir_sample(pre, stream_catalog(spark, path), seed)
+def stream_histogram(spark: SparkSession, path: str, n: int = DEFAULT_N,
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Exact item counts over each stream's first n items, kept as state per micro-batch.
 
+    After every micro-batch the counts are updated by the lines that entered the prefix
+    and the lines a late, earlier line pushed out of it, and written as that batch's
+    state; a restarted job continues from the last written state.
+    """
+    out = job_dir(spark, "stream_histogram")
+    root = f"{out}/histogram"
+
+    def update(state: DataFrame, epoch: int, previous: DataFrame | None) -> None:
+        before = previous_epoch(spark, root, epoch, HIST_SCHEMA)
+        if previous is None or before is None:
+            hist = FQ.histogram(state)
+        else:
+            added = state.join(previous, ["stream_id", "offset"], "left_anti").select("stream_id", "item", F.lit(1).alias("d"))
+            gone = previous.join(state, ["stream_id", "offset"], "left_anti").select("stream_id", "item", F.lit(-1).alias("d"))
+            delta = added.unionByName(gone).groupBy("stream_id", "item").agg(F.sum("d").alias("d"))
+            hist = (before.select("stream_id", "item", F.col("cnt").alias("d")).unionByName(delta)
+                    .groupBy("stream_id", "item").agg(F.sum("d").cast("bigint").alias("cnt"))
+                    .filter(F.col("cnt") > 0))
+        hist.write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
+
+    run_prefix(spark, event_stream(spark, path, max_files_per_trigger=files_per_batch), n, out, update)
+    return latest_epoch(spark, root, HIST_SCHEMA)
+
+
+def _summary_job(spark, path, name, schema, summarize, n, files_per_batch=None):
+    out = job_dir(spark, name)
+    root = f"{out}/summary"
+
+    def write(state: DataFrame, epoch: int, previous: DataFrame | None) -> None:
+        summarize(positioned_items(state)).write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
 
-def sticky_sample(spark: SparkSession, path: str, n: int = DEFAULT_N, seed: int = DEFAULT_SEED) -> DataFrame:
-    pre = _stream_prefix(spark, path, n, "sticky_sample")
-    return FQ.sticky_sample(pre, stream_catalog(spark, path), n, seed)
+    run_prefix(spark, event_stream(spark, path, max_files_per_trigger=files_per_batch), n, out, write)
+    return latest_epoch(spark, root, schema)
+
+
+def reservoir_sample(spark: SparkSession, path: str, n: int = DEFAULT_N, seed: int = DEFAULT_SEED, files_per_batch: int | None = None) -> DataFrame:
+    """The reservoir of each usable stream, rewritten as state after every micro-batch."""
+    cat = stream_catalog(spark, path)
+    return _summary_job(spark, path, "reservoir_sample", "stream_id int, seq bigint, item bigint",
+                        lambda pre: FQ.reservoir_sample(pre, cat, seed), n, files_per_batch)
+
+
+def sticky_sample(spark: SparkSession, path: str, n: int = DEFAULT_N, seed: int = DEFAULT_SEED, files_per_batch: int | None = None) -> DataFrame:
+    """The tracked items of each usable stream, rewritten as state after every micro-batch."""
+    cat = stream_catalog(spark, path)
+    return _summary_job(spark, path, "sticky_sample", "stream_id int, item bigint, est_cnt bigint",
+                        lambda pre: FQ.sticky_sample(pre, cat, n, seed), n, files_per_batch)
 
 
-def frequent_items_report(spark: SparkSession, path: str, n: int = DEFAULT_N, seed: int = DEFAULT_SEED) -> DataFrame:
+def frequent_items_report(spark: SparkSession, path: str, n: int = DEFAULT_N, seed: int = DEFAULT_SEED, files_per_batch: int | None = None) -> DataFrame:
     """The whole streaming job: exact, reservoir and sticky items over each stream's first n."""
-    pre = _stream_prefix(spark, path, n, "frequent_items_report")
+    pre = _stream_prefix(spark, path, n, "frequent_items_report", files_per_batch=files_per_batch)
     return _Results(pre, stream_catalog(spark, path), n, seed).report()
 
 
-def running_frequent_items(spark: SparkSession, path: str, n: int = DEFAULT_N) -> DataFrame:
+def running_frequent_items(spark: SparkSession, path: str, n: int = DEFAULT_N,
+                           files_per_batch: int | None = None) -> DataFrame:
     """Exact frequent items of every usable stream after each micro-batch, as the stream is read."""
     cat = stream_catalog(spark, path)
     out = job_dir(spark, "running_frequent_items")
 
-    def report(state: DataFrame, epoch: int) -> None:
+    def report(state: DataFrame, epoch: int, previous: DataFrame | None) -> None:
         pre = positioned_items(state)
         exact = FQ.exact_frequent(FQ.histogram(pre), FQ.stream_lengths(pre), cat)
         (exact.join(FQ.stream_lengths(pre), "stream_id").withColumn("batch", F.lit(epoch).cast("bigint"))
          .write.mode("overwrite").parquet(f"{out}/reports/epoch={epoch}"))
 
-    run_prefix(spark, event_stream(spark, path), n, out, report)
+    run_prefix(spark, event_stream(spark, path, max_files_per_trigger=files_per_batch), n, out, report)
     return (spark.read.schema("stream_id int, item bigint, cnt bigint, n_items bigint, batch bigint")
             .parquet(f"{out}/reports").select("batch", "stream_id", "n_items", "item", "cnt"))
 

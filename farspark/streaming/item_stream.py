@@ -97,11 +97,12 @@ def _read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 
 def run_prefix(spark: SparkSession, events: DataFrame, n: int, out_dir: str,
-               on_epoch: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+               on_epoch: Callable[..., None] | None = None) -> DataFrame:
     """Read the stream keeping the first ``n`` items of each stream; return them positioned.
 
-    ``on_epoch(prefix_so_far, epoch)`` is called after each micro-batch with the current
-    state, for reports that follow the stream as it is read.
+    ``on_epoch(prefix_so_far, epoch, previous_prefix)`` is called after each micro-batch,
+    for summaries and reports that follow the stream as it is read; ``previous_prefix``
+    is None for the first micro-batch.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
@@ -114,14 +115,16 @@ def run_prefix(spark: SparkSession, events: DataFrame, n: int, out_dir: str,
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch}"))
         new = parsed.filter(F.col("item").isNotNull()).select("stream_id", "offset", "item")
         done = [e for e in _epochs(spark, state_root) if e < epoch]
+        previous = None
         if done:
-            new = spark.read.schema(ITEM_SCHEMA).parquet(f"{state_root}/epoch={done[-1]}").unionByName(new)
+            previous = spark.read.schema(ITEM_SCHEMA).parquet(f"{state_root}/epoch={done[-1]}")
+            new = previous.unionByName(new)
         kept = (positioned_items(new.dropDuplicates(["stream_id", "offset"]))
                 .filter(F.col("seq") <= F.lit(n)).select("stream_id", "offset", "item"))
         kept.write.mode("overwrite").parquet(f"{state_root}/epoch={epoch}")
         parsed.unpersist()
         if on_epoch is not None:
-            on_epoch(spark.read.schema(ITEM_SCHEMA).parquet(f"{state_root}/epoch={epoch}"), epoch)
+            on_epoch(spark.read.schema(ITEM_SCHEMA).parquet(f"{state_root}/epoch={epoch}"), epoch, previous)
 
     query = (events.writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -201,3 +204,16 @@ def land_lines(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | Non
     if query.exception() is not None:
         raise query.exception()
     return log_dir
+
+
+def latest_epoch(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The table written by the last completed micro-batch below ``root`` (empty if none)."""
+    done = _epochs(spark, root)
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/epoch={done[-1]}")
+
+
+def previous_epoch(spark: SparkSession, root: str, epoch: int, schema: str) -> DataFrame | None:
+    done = [e for e in _epochs(spark, root) if e < epoch]
+    return spark.read.schema(schema).parquet(f"{root}/epoch={done[-1]}") if done else None

@@ -39,7 +39,7 @@ def test_prefix_stream_equals_batch_across_batches(spark, data_dir, scratch):
     split_log(src, scratch, 6)
     epochs = []
     out = run_prefix(spark, event_stream(spark, scratch, max_files_per_trigger=1), 120,
-                     os.path.join(scratch, "job"), lambda df, e: epochs.append(e))
+                     os.path.join(scratch, "job"), lambda df, e, prev: epochs.append(e))
     assert len(epochs) == 6
     assert rows_of(out) == rows_of(batch_prefix(spark, src, 120))
 
@@ -92,3 +92,19 @@ def test_bare_lines_stream_gets_positions_and_stops(spark, scratch):
     out = frequent_items_from_lines(spark, text_lines(spark, inbox), cat, n=20, out_dir=os.path.join(scratch, "job"))
     exact = sorted(r.item for r in out.filter("method = 'exact'").collect())
     assert exact == [3, 7]
+
+
+def test_streaming_summaries_equal_batch_across_batches(spark, data_dir, scratch):
+    from farspark.plans import stream_jobs
+    from farspark.sources.items import stream_catalog
+    src = os.path.join(data_dir, "sf0.001")
+    split_log(src, scratch, 5)
+    shutil.copy2(os.path.join(src, "streams.parquet"), scratch)
+    pre = batch_prefix(spark, src, 200)
+    cat = stream_catalog(spark, src)
+    hist = stream_jobs.stream_histogram(spark, scratch, n=200, files_per_batch=1)
+    assert rows_of(hist) == rows_of(frequent.histogram(pre))
+    res = stream_jobs.reservoir_sample(spark, scratch, n=200, seed=4, files_per_batch=2)
+    assert rows_of(res) == rows_of(frequent.reservoir_sample(pre, cat, seed=4))
+    sticky = stream_jobs.sticky_sample(spark, scratch, n=200, seed=4, files_per_batch=2)
+    assert rows_of(sticky) == rows_of(frequent.sticky_sample(pre, cat, 200, seed=4))
