@@ -7,7 +7,7 @@ field 2 is y, further comma-separated fields are ignored and there is no header.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farspark.functions.geometry import valid_xy
@@ -100,3 +100,32 @@ def file_points(lines: DataFrame) -> DataFrame:
     """
     pts = read_points(lines)
     return pts.withColumn("point_id", F.xxhash64("file_name", "line_no"))
+
+
+def read_point_files(spark: SparkSession, paths, set_pattern: str | None = None) -> DataFrame:
+    """Raw point files as stored lines: ``file_name, line_no, set_id, text``.
+
+    Lines split at line feeds only, so a carriage return stays at the end of its line,
+    as in ``point_lines``.  Line numbers come from each split's byte offset and the row
+    order inside it: per (file, split) sizes form a small table whose running sums
+    give every split its first line number, so no file is ever read by one task.
+    ``set_pattern`` is a regular expression whose first group, taken from the path,
+    is the set id (for example ``r"set-(\\d+)"``); without it ``set_id`` is null.
+    """
+    raw = (spark.read.option("lineSep", "\n").text(paths)
+           .select(F.input_file_name().alias("file_name"),
+                   F.input_file_block_start().alias("_block"),
+                   F.spark_partition_id().alias("_part"),
+                   F.monotonically_increasing_id().alias("_mid"),
+                   F.col("value").alias("text")))
+    blocks = raw.groupBy("file_name", "_block", "_part").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    lines = raw.join(blocks.select("file_name", "_block", "_part", "_first", "_before"),
+                     ["file_name", "_block", "_part"])
+    set_id = (F.regexp_extract("file_name", set_pattern, 1).try_cast("int") if set_pattern
+              else F.lit(None).cast("int"))
+    return lines.select("file_name",
+                        (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("int").alias("line_no"),
+                        set_id.alias("set_id"), "text")

@@ -176,3 +176,35 @@ def test_reservoir_takes_everything_from_a_short_stream(spark):
     res = frequent.reservoir_sample(pre, catalog(spark, "0.25"), seed=9)
     assert sorted(r.seq for r in res.collect()) == [1, 2, 3]
     assert math.ceil(1 / 0.25) == 4
+
+
+def test_fifteen_point_file_with_crlf_and_no_final_newline(spark, scratch):
+    import os
+    folder = os.path.join(scratch, "set-07")
+    os.makedirs(folder)
+    body = "\r\n".join(f"{x},{y}" for x, y in FIFTEEN)
+    with open(os.path.join(folder, "input.txt"), "w", newline="") as fh:
+        fh.write(body)
+    lines = S.read_point_files(spark, folder, r"set-(\d+)")
+    rows = sorted(lines.collect(), key=lambda r: r.line_no)
+    assert [r.line_no for r in rows] == list(range(1, 16))
+    assert all(r.text.endswith("\r") for r in rows[:-1]) and not rows[-1].text.endswith("\r")
+    assert {r.set_id for r in rows} == {7}
+    got = sorted((r.line_no, r.x, r.y) for r in S.read_points(lines).collect())
+    assert got == [(i + 1, float(x), float(y)) for i, (x, y) in enumerate(FIFTEEN)]
+
+
+def test_line_numbers_survive_split_files(spark, scratch):
+    import os
+    path = os.path.join(scratch, "big.txt")
+    with open(path, "w") as fh:
+        fh.write("\n".join(f"{i},{i}" for i in range(1, 20001)) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        lines = S.read_point_files(spark, path)
+        assert lines.rdd.getNumPartitions() > 1
+        bad = lines.filter(F.col("text") != F.concat(F.col("line_no").cast("string"), F.lit(","),
+                                                    F.col("line_no").cast("string")))
+        assert lines.count() == 20000 and bad.count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
