@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from farspark.functions import params as P
 from farspark.functions.hashing import uniform
-from farspark.operators.common import (GROUP_LIMIT_ROWS, checked_broadcast, materialize_small, max_param,
-                                       top_per_group)
+from farspark.operators.common import GROUP_LIMIT_ROWS, materialize_small, max_param, top_per_group
 
 KEY = ["stream_id"]
 
@@ -115,9 +114,11 @@ def sticky_sample(pre: DataFrame, catalog: DataFrame, n: int, seed: int = 42) ->
     admitted = (drawn.groupBy("stream_id", "item")
                 .agg(F.min(F.when(F.col("_u") < F.col("_p"), F.col("seq"))).alias("_adm"))
                 .filter(F.col("_adm").isNotNull()))
-    # About r admissions per stream: broadcast once their count is checked, so the hot
-    # items' rows never gather in one join task.
-    return (pre.join(checked_broadcast(admitted), ["stream_id", "item"])
+    # About r admissions per stream: computed once and broadcast when their count is
+    # within bounds, so the hot items' rows never gather in one join task.
+    admitted, n_admitted = materialize_small(admitted)
+    side = F.broadcast(admitted) if n_admitted is not None else admitted
+    return (pre.join(side, ["stream_id", "item"])
             .filter(F.col("seq") >= F.col("_adm"))
             .groupBy("stream_id", "item").agg(F.count(F.lit(1)).alias("est_cnt")))
 

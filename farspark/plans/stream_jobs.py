@@ -12,6 +12,7 @@ Streaming from a checkpoint and give the same rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,9 @@ def _positioned(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _prefix(spark, path, n):
-    return FQ.prefix(_positioned(spark, path), n)
+    """The first n items of every stream, kept in memory: several summaries reuse it, and
+    it holds at most n rows per stream however large the log is."""
+    return FQ.prefix(_positioned(spark, path), n).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # ---------------------------------------------------------------- log quality
