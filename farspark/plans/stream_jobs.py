@@ -128,7 +128,9 @@ def frequent_items_summary(spark: SparkSession, path: str, n: int = DEFAULT_N, s
             .join(per_stream(r.reservoir_items, "_res"), "stream_id", "left")
             .join(per_stream(r.sticky, "_tracked"), "stream_id", "left")
             .join(per_stream(r.sticky_items, "_sticky"), "stream_id", "left"))
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
     rows = F.array(
         F.struct(F.lit("exact").alias("method"), z("_hist").alias("structure_size"), z("_exact").alias("n_reported")),
         F.struct(F.lit("reservoir").alias("method"), F.least(F.col("m"), F.col("n_items")).cast("bigint")

@@ -104,7 +104,9 @@ def test_traversal_paths_agree_and_approximate(spark, seed):
     df = spark.createDataFrame(rows, SCHEMA)
     local = farthest_first(df, ["set_id"])
     dist = farthest_first(df, ["set_id"], local_rows=0)
-    key = lambda r: (r.set_id, r.rank)
+    def key(r):
+        return (r.set_id, r.rank)
+
     assert sorted(local.centers.collect(), key=key) == sorted(dist.centers.collect(), key=key)
     assert sorted(local.radii.collect(), key=key) == sorted(dist.radii.collect(), key=key)
     rad = {r.set_id: r.radius for r in kcenter.radius(df, local.centers, ["set_id"]).collect()}
