@@ -9,11 +9,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app: str = "farspark", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution on and the web UI off."""
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with adaptive execution on and the web UI off.
+
+    ``driver_memory`` matters in local mode, where the driver JVM runs every task.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
