@@ -17,8 +17,12 @@ def col(c) -> Column:
 
 
 def is_finite(c) -> Column:
-    """True for a non-null, non-NaN, finite double (NaN and null compare false)."""
-    return F.abs(col(c)) < F.lit(INF)
+    """True for a non-null, non-NaN, finite double.
+
+    Written as two plain comparisons so the scan can push them down; Spark orders NaN
+    above infinity, so NaN fails the upper bound, and null fails both.
+    """
+    return (col(c) > F.lit(-INF)) & (col(c) < F.lit(INF))
 
 
 def valid_xy(x="x", y="y") -> Column:

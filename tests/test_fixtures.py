@@ -208,3 +208,20 @@ def test_line_numbers_survive_split_files(spark, scratch):
         assert lines.count() == 20000 and bad.count() == 0
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_pushed_validity_filters_keep_every_finite_reading(spark, scratch):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    nan, inf = float("nan"), float("inf")
+    # Made-up readings: row groups that mix NaN, infinities, nulls and finite values.
+    xs = [nan, 1.0, nan, nan, inf, -2.5, None, nan, 3.0, -inf, 0.0, -0.0]
+    ys = [1.0, nan, 2.0, nan, 1.0, 2.0, 1.0, nan, 4.0, 1.0, -0.0, 5.0]
+    table = pa.table({"set_id": pa.array([1] * 12, pa.int32()), "point_id": pa.array(range(12), pa.int64()),
+                      "x": pa.array(xs, pa.float64()), "y": pa.array(ys, pa.float64())})
+    path = os.path.join(scratch, "points.parquet")
+    pq.write_table(table, path, row_group_size=3)
+    got = sorted(r.point_id for r in S.valid_points(spark.read.parquet(path)).collect())
+    assert got == [5, 8, 10, 11]
