@@ -193,8 +193,11 @@ def read_item_stream(spark: SparkSession, path: str, files_per_batch: int | None
 
 
 def _stream_prefix(spark, path, n, name, on_epoch=None, files_per_batch=None):
-    return run_prefix(spark, event_stream(spark, path, max_files_per_trigger=files_per_batch), n,
-                      job_dir(spark, name), on_epoch)
+    """Run the prefix stream; the positioned result (at most n rows per stream) is kept in
+    memory because the summaries built on it read it several times."""
+    pre = run_prefix(spark, event_stream(spark, path, max_files_per_trigger=files_per_batch), n,
+                     job_dir(spark, name), on_epoch)
+    return pre.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def stream_prefix(spark: SparkSession, path: str, n: int = DEFAULT_N, files_per_batch: int | None = None) -> DataFrame:
