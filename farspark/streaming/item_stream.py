@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farspark.functions.parsing import parse_item
+from farspark.operators.common import checked_broadcast
 from farspark.sources.items import positioned_items
 
 EVENT_SCHEMA = "stream_id int, offset bigint, batch_id bigint, received_at timestamp, payload string"
@@ -118,6 +119,14 @@ def run_prefix(spark: SparkSession, events: DataFrame, n: int, out_dir: str,
         previous = None
         if done:
             previous = spark.read.schema(ITEM_SCHEMA).parquet(f"{state_root}/epoch={done[-1]}")
+            # A stream whose state already holds n items takes no line beyond its largest
+            # kept offset: one row per stream says where each full stream stops.
+            full = (previous.groupBy("stream_id")
+                    .agg(F.count(F.lit(1)).alias("_held"), F.max("offset").alias("_stop"))
+                    .filter(F.col("_held") >= F.lit(n)).select("stream_id", "_stop"))
+            new = (new.join(checked_broadcast(full), "stream_id", "left")
+                   .filter(F.col("_stop").isNull() | (F.col("offset") < F.col("_stop")))
+                   .drop("_stop"))
             new = previous.unionByName(new)
         kept = (positioned_items(new.dropDuplicates(["stream_id", "offset"]))
                 .filter(F.col("seq") <= F.lit(n)).select("stream_id", "offset", "item"))
