@@ -268,10 +268,15 @@ def fft_radius_curve(spark: SparkSession, path: str) -> DataFrame:
     return farthest_first(pts, KEYS).radii.select("set_id", "rank", "radius")
 
 
+def _final_radius(radii: DataFrame) -> DataFrame:
+    """The traversal's radius after its last centre, already measured over all points."""
+    last = radii.groupBy("set_id").agg(F.max(F.struct("rank", "radius")).alias("_r"))
+    return last.select("set_id", F.col("_r.radius").alias("radius"))
+
+
 def kcenter_radius(spark: SparkSession, path: str) -> DataFrame:
     pts = _kc_points(spark, path)
-    centers = farthest_first(pts, KEYS).centers
-    return kcenter.radius(pts, centers, KEYS).select("set_id", "radius")
+    return _final_radius(farthest_first(pts, KEYS).radii)
 
 
 def nearest_center(spark: SparkSession, path: str) -> DataFrame:
@@ -315,8 +320,7 @@ def coreset_radius_sweep(spark: SparkSession, path: str) -> DataFrame:
     keys = ["set_id", "l"]
     centers = kcenter.coreset_centers(per_l, keys)
     rad = kcenter.radius(per_l, centers, keys)
-    fft_centers = farthest_first(pts, KEYS).centers
-    fft_rad = kcenter.radius(pts, fft_centers, KEYS).withColumnRenamed("radius", "fft_radius")
+    fft_rad = _final_radius(farthest_first(pts, KEYS).radii).withColumnRenamed("radius", "fft_radius")
     return rad.join(fft_rad, "set_id").select("set_id", F.col("l").cast("int"), "radius", "fft_radius")
 
 
