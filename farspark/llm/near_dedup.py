@@ -9,9 +9,11 @@ registers, estimates the similarity, and pairs that may reach the threshold are
 on their full sets.  At a similarity of 0.75, bands miss a pair once in about 200,000.
 
 Groups of copies may hold a large part of all documents, so pairs within a group are
-never listed.  Equal sets count as one.  Each set is first compared with the hub that it
-shares most bands with.  That joins almost all of a group, and only pairs between sets
-that are still apart but share a band are compared afterwards, all of them.
+never listed.  Equal sets count as one.  The hub of a band is the set that meets the most
+others over all its bands, which is the text that a group's copies were made from, or one
+close to it.  Each set is first compared with the hub that it shares most bands with.
+That joins almost all of a group, and only pairs between sets that are still apart but
+share a band are compared afterwards, all of them.
 
 Null and empty texts have an empty set and stay alone.  Repeated rows are copies of one
 another; a null id never names a group that has another id.
@@ -132,9 +134,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     band = F.expr(f"transform(sequence(0, {BUCKETS // BAND - 1}), "
                   f"i -> xxhash64(i, substring(registers, i * {2 * BAND} + 1, {2 * BAND})))")
     entries = sets.select("set_id", F.explode(band).alias("band"))
-    hubs = (entries.groupBy("band").agg(F.count("*").alias("n"), F.min_by("set_id", F.xxhash64("set_id", "band")).alias("hub"))
-            .filter("n > 1").drop("n"))
-    entries = stored(entries.join(hubs, "band"), "bands")
+    shared = entries.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = stored(entries.join(shared, "band"), "shared-bands")
+    company = shared.groupBy("set_id").agg(F.struct(F.sum("n"), "set_id").alias("company"))
+    hubs = shared.join(company, "set_id").groupBy("band").agg(F.max_by("set_id", "company").alias("hub"))
+    entries = stored(shared.drop("n").join(hubs, "band"), "bands")
     nearest = (entries.filter("set_id <> hub").groupBy("set_id", "hub").count()
                .groupBy("set_id").agg(F.max_by("hub", F.struct("count", "hub")).alias("b")).withColumnRenamed("set_id", "a"))
     links = stored(confirmed(nearest, sets, texts.drop("key")), "links-to-hubs")
