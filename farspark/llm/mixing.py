@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from farspark.functions.hashing import uniform
 from farspark.llm.running import running_totals
 from farspark.llm.text import words
+from farspark.operators.common import checked_broadcast
 from farspark.session import job_dir
 
 BLOCK_ROWS = 5000
@@ -85,7 +86,7 @@ def mix(docs: DataFrame, tree: Mapping[str, Column], weights: Mapping[str, Mappi
         *levels, F.floor(F.col("budget") / supply + 1e-9).alias("_epochs"),
         (F.col("budget") - F.floor(F.col("budget") / supply + 1e-9) * supply).alias("_rest"),
         F.ceil(F.col("rows") / BLOCK_ROWS).alias("_blocks"))
-    placed = counted.join(plan, levels).withColumn("_draw", uniform(f"epoch {seed}", "_epochs", key, text))
+    placed = counted.join(checked_broadcast(plan, known_rows=leaves.count()), levels).withColumn("_draw", uniform(f"epoch {seed}", "_epochs", key, text))
     placed = placed.withColumn("_block", F.floor(F.col("_draw") * F.col("_blocks")))
     read = running_totals(placed, levels, ["_block"], [F.col("_draw")], "_tokens", "_before", "_position")
     last = (F.col("_before") + F.col("_tokens") <= F.col("_rest")).cast("long")
