@@ -4,7 +4,7 @@ For each group: centre 1 is the point with the smallest ``point_id``; each next
 is the point whose distance to its nearest chosen centre is largest, ties to the
 smallest ``point_id``; stop after ``k`` centres or when that largest distance is 0.
 
-Each round is one pass over the cached points: every point lowers its running squared
+Each round is one pass over the cached points: every point lowers its running
 distance with the newest centre of its group, and one partial-then-final aggregate per
 group finds the next centre.  Only one row per group reaches the driver per round, and
 the traversal of all groups runs in the same passes.  The running table is persisted
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farspark.functions.geometry import sq_dist
+from farspark.functions.geometry import dist
 from farspark.operators.common import checked_broadcast, materialize_small
 from farspark.session import checkpoint_root
 
@@ -59,13 +59,13 @@ def distributed_farthest_first(points: DataFrame, keys, k: str = "k",
 
     center_schema = T.StructType(key_fields + [T.StructField("_cx", T.DoubleType()),
                                                T.StructField("_cy", T.DoubleType())])
-    cur = base.withColumn("_d2", F.lit(math.inf))
+    cur = base.withColumn("_dist", F.lit(math.inf))
     held = None
     rnd = 1
     while active:
         newest = spark.createDataFrame(active, center_schema)
         nxt = (cur.join(checked_broadcast(newest, known_rows=len(active)), keys)
-               .withColumn("_d2", F.least(F.col("_d2"), sq_dist("x", "y", "_cx", "_cy")))
+               .withColumn("_dist", F.least(F.col("_dist"), dist("x", "y", "_cx", "_cy")))
                .drop("_cx", "_cy"))
         if rnd % checkpoint_every == 0:
             checkpoint_root(spark)
@@ -73,7 +73,7 @@ def distributed_farthest_first(points: DataFrame, keys, k: str = "k",
         else:
             nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
         far = (nxt.groupBy(*keys)
-               .agg(F.max(F.struct(F.col("_d2"), F.bitwise_not(F.col("point_id")).alias("_nid"),
+               .agg(F.max(F.struct(F.col("_dist"), F.bitwise_not(F.col("point_id")).alias("_nid"),
                                    F.col("x"), F.col("y"))).alias("f"))
                .collect())
         if held is not None:
@@ -84,8 +84,8 @@ def distributed_farthest_first(points: DataFrame, keys, k: str = "k",
         for row in far:
             key = tuple(row[c] for c in keys)
             f = row["f"]
-            radii.append((*key, rnd, math.sqrt(f["_d2"])))
-            if rnd < limit[key] and f["_d2"] > 0:
+            radii.append((*key, rnd, f["_dist"]))
+            if rnd < limit[key] and f["_dist"] > 0:
                 centers.append((*key, rnd + 1, ~f["_nid"], f["x"], f["y"]))
                 active.append((*key, f["x"], f["y"]))
         rnd += 1
@@ -107,8 +107,6 @@ def _kernel(k_col: str, keys: list[str]):
     Self-contained so that Python workers need nothing but NumPy and pandas.
     """
     def run(pdf):
-        import math as _m
-
         import numpy as np
         import pandas as pd
         pdf = pdf.sort_values("point_id", kind="stable")
@@ -116,15 +114,15 @@ def _kernel(k_col: str, keys: list[str]):
         x = pdf["x"].to_numpy(dtype="float64")
         y = pdf["y"].to_numpy(dtype="float64")
         k = int(pdf[k_col].iloc[0])
-        d2 = np.full(len(ids), np.inf)
+        nearest = np.full(len(ids), np.inf)
         idx, rows = 0, []
         for r in range(1, k + 1):
             dx = x - x[idx]
             dy = y - y[idx]
-            np.minimum(d2, dx * dx + dy * dy, out=d2)
-            far = int(np.argmax(d2))
-            rows.append((r, int(ids[idx]), float(x[idx]), float(y[idx]), _m.sqrt(float(d2[far]))))
-            if d2[far] == 0:
+            np.minimum(nearest, np.sqrt(dx * dx + dy * dy), out=nearest)
+            far = int(np.argmax(nearest))
+            rows.append((r, int(ids[idx]), float(x[idx]), float(y[idx]), float(nearest[far])))
+            if nearest[far] == 0:
                 break
             idx = far
         out = pd.DataFrame(rows, columns=["rank", "point_id", "x", "y", "radius"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farspark.functions.geometry import sq_dist
+from farspark.functions.geometry import dist
 from farspark.operators.common import checked_broadcast
 from farspark.operators.fft import Traversal, farthest_first
 
@@ -47,11 +47,11 @@ def nearest_center(points: DataFrame, centers: DataFrame, keys) -> DataFrame:
     arrays = centers.groupBy(*keys).agg(F.collect_list(F.struct("rank", "x", "y")).alias("_cs"))
     arrays = checked_broadcast(arrays, known_rows=None)
     best = F.array_min(F.transform("_cs", lambda c: F.struct(
-        sq_dist(F.col("x"), F.col("y"), c["x"], c["y"]).alias("d2"), c["rank"].alias("rank"))))
+        dist(F.col("x"), F.col("y"), c["x"], c["y"]).alias("dist"), c["rank"].alias("rank"))))
     return (points.join(arrays, keys)
             .withColumn("_b", best)
             .select(*keys, "point_id", "x", "y",
-                    F.col("_b.rank").alias("center_rank"), F.sqrt(F.col("_b.d2")).alias("dist")))
+                    F.col("_b.rank").alias("center_rank"), F.col("_b.dist")))
 
 
 def radius(points: DataFrame, centers: DataFrame, keys) -> DataFrame:

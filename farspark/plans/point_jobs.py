@@ -15,6 +15,7 @@ from farspark.functions.geometry import is_finite, zero_normalized
 from farspark.operators import grid, kcenter, neighbors
 from farspark.operators.common import max_param, top_per_group
 from farspark.operators.fft import farthest_first
+from farspark.session import job_dir
 from farspark.sources.points import point_sets, typed_points, valid_points, with_params
 
 KEYS = ["set_id"]
@@ -326,7 +327,11 @@ def coreset_radius_sweep(spark: SparkSession, path: str) -> DataFrame:
 
 def radius_grid_counts(pts: DataFrame, radii: DataFrame, keys) -> DataFrame:
     """Grid counts per group with D = that group's radius (exact coordinates when it is 0)."""
-    with_r = pts.join(radii, keys)
+    # Read back from a table, the radii have a known size, and the planner broadcasts them
+    # instead of shuffling all points by set.
+    stored = job_dir(radii.sparkSession, "radii")
+    radii.write.parquet(stored)
+    with_r = pts.join(radii.sparkSession.read.parquet(stored), keys)
     pos = with_r.filter(F.col("radius") > 0)
     zero = with_r.filter(F.col("radius") == 0)
     a = grid.approx_outlier_counts(grid.classify_cells(pos, keys, d="radius"), keys)

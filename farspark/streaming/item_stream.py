@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from farspark.functions.parsing import parse_item
 from farspark.operators.common import checked_broadcast
-from farspark.sources.items import positioned_items
+from farspark.sources.items import item_lines, positioned_items
 
 EVENT_SCHEMA = "stream_id int, offset bigint, batch_id bigint, received_at timestamp, payload string"
 ITEM_SCHEMA = "stream_id int, offset bigint, item bigint"
@@ -168,17 +168,19 @@ def land_lines(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | Non
     Lines carry no position, so each micro-batch gets offsets after the lines landed
     before it, in arrival order (the source is read as one partition).  The log is
     written per micro-batch, with the running total beside it, so a replayed batch
-    rewrites the same offsets.  With ``n`` given, the query stops once n lines are in.
+    rewrites the same offsets.  With ``n`` given, the query stops once n well-formed items
+    are in, counting those landed before a restart.
     """
     log_dir = f"{out_dir}/events"
     totals = f"{out_dir}/totals"
-    landed = {"count": 0}
+    done_before = _epochs(spark, totals)
+    landed = {"items": spark.read.parquet(f"{totals}/epoch={done_before[-1]}").first()["items"] if done_before else 0}
 
     def write(batch: DataFrame, epoch: int) -> None:
         done = [e for e in _epochs(spark, totals) if e < epoch]
-        before = 0
+        before, items = 0, 0
         if done:
-            before = spark.read.parquet(f"{totals}/epoch={done[-1]}").first()["total"]
+            before, items = spark.read.parquet(f"{totals}/epoch={done[-1]}").select("total", "items").first()
         # Arrival order is partition order, then row order: number the rows by the sizes
         # of the partitions before them (one small row per partition), not in one task.
         tagged = batch.select(F.col("value").alias("payload"),
@@ -194,20 +196,21 @@ def land_lines(spark: SparkSession, lines: DataFrame, out_dir: str, n: int | Non
                         F.lit(epoch).cast("bigint").alias("batch_id"),
                         F.current_timestamp().alias("received_at"), "payload"))
         rows.write.mode("overwrite").parquet(f"{log_dir}/epoch={epoch}")
-        total = before + spark.read.parquet(f"{log_dir}/epoch={epoch}").count()
-        spark.createDataFrame([(total,)], "total bigint").write.mode("overwrite").parquet(f"{totals}/epoch={epoch}")
-        landed["count"] = total
+        written = spark.read.parquet(f"{log_dir}/epoch={epoch}")
+        total, items = before + written.count(), items + item_lines(written).count()
+        spark.createDataFrame([(total, items)], "total bigint, items bigint").write.mode("overwrite").parquet(f"{totals}/epoch={epoch}")
+        landed["items"] = items
 
     query = (lines.writeStream.foreachBatch(write)
              .option("checkpointLocation", f"{out_dir}/checkpoint").start())
     if n is None:
         query.processAllAvailable()
     else:
-        while query.isActive and landed["count"] < n:
+        while query.isActive and landed["items"] < n:
             query.awaitTermination(poll_seconds)
             if query.exception() is not None:
                 break
-        if query.isActive and landed["count"] < n:
+        if query.isActive and landed["items"] < n:
             query.processAllAvailable()
     query.stop()
     if query.exception() is not None:

@@ -1,6 +1,7 @@
 """Golden values on small hand-made inputs, including the edge cases of the definitions."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,54 +11,62 @@ from farspark.operators.fft import farthest_first
 from farspark.sources import points as S
 from farspark.sources.items import item_lines, malformed_stream_lines, positioned_items
 
-# Made-up 2-D readings used throughout: fifteen points of one set.
-FIFTEEN = [(0.4, 0.9), (0.5, 4.1), (0.8, 0.91), (0.81, 1.1), (1.1, 5.0), (1.11, 5.1), (1.5, 1.1),
-           (1.52, 1.11), (1.53, 1.12), (1.54, 1.13), (1.51, 3.2), (1.52, 3.6), (3.21, 4.6),
-           (4.11, 4.11), (4.32, 4.3)]
-NEIGHBORS_AT_1 = [3, 1, 7, 7, 2, 2, 6, 6, 6, 6, 2, 2, 1, 2, 2]
+# Made-up 2-D readings of one set: two dense spots, a line and a few loners.
+READINGS = [(2.0, 7.25), (2.25, 7.0), (2.5, 7.5), (2.125, 7.375), (2.3, 7.3), (6.0, 0.5), (6.5, 0.75), (7.25, 0.6),
+            (7.9, 0.4), (-3.0, 2.0), (-3.5, 2.9), (0.1, -4.0), (9.75, 9.0), (6.1, 0.55)]
 
 
-def pts(spark, coords, d=1.0, m=3, k=3, l=1):
-    rows = [(1, i, float(x), float(y), float(d), m, k, l) for i, (x, y) in enumerate(coords)]
-    return spark.createDataFrame(rows, "set_id int, point_id bigint, x double, y double, d double, m int, k int, l int")
+def near(p, d):
+    return sum(math.dist(p, q) <= d for q in READINGS)
+
+
+def expected_cells(d, m):
+    """(i, j, size, n3, n7, status) of every non-empty cell, by comparing all cells."""
+    side = d / (2 * math.sqrt(2))
+    size = Counter((math.floor(x / side), math.floor(y / side)) for x, y in READINGS)
+
+    def block(cell, reach):
+        return sum(n for c, n in size.items() if max(abs(c[0] - cell[0]), abs(c[1] - cell[1])) <= reach)
 
+    return sorted((*c, n, block(c, 1), block(c, 3),
+                   "sure" if block(c, 3) <= m else "uncertain" if block(c, 1) <= m else "inlier") for c, n in size.items())
 
-def test_neighbor_counts_of_fifteen_points(spark):
-    got = {r.point_id: r.n_neighbors for r in neighbors.point_neighbor_counts(pts(spark, FIFTEEN), ["set_id"]).collect()}
-    assert [got[i] for i in range(15)] == NEIGHBORS_AT_1
 
+def expected_centers(k):
+    """Farthest-first centres and the radius after each, by comparing all points."""
+    centers, radii = [0], []
+    while True:
+        reach = [min(math.dist(p, READINGS[c]) for c in centers) for p in READINGS]
+        radii.append(max(reach))
+        if len(centers) == k:
+            return centers, radii
+        centers.append(reach.index(max(reach)))
 
-@pytest.mark.parametrize("d,m,n_cells,exact,sure,uncertain", [
-    (1, 3, 11, 9, 7, 4), (1, 2, 11, 8, 0, 8), (1, 15, 11, 15, 15, 0), (0.5, 2, 11, 8, 8, 3), (2, 5, 10, 7, 3, 6)])
-def test_outlier_counts_of_fifteen_points(spark, d, m, n_cells, exact, sure, uncertain):
-    p = pts(spark, FIFTEEN, d=d, m=m)
-    assert grid.cell_counts(p, ["set_id"]).count() == n_cells
-    assert neighbors.outlier_points(p, ["set_id"]).count() == exact
-    row = grid.approx_outlier_counts(grid.classify_cells(p, ["set_id"]), ["set_id"]).first()
-    assert (row.n_sure, row.n_uncertain) == (sure, uncertain)
 
+def pts(spark, coords, d=1.0, m=3, k=3, l=1):
+    rows = [(1, i, float(x), float(y), float(d), m, k, l) for i, (x, y) in enumerate(coords)]
+    return spark.createDataFrame(rows, "set_id int, point_id bigint, x double, y double, d double, m int, k int, l int")
 
-def test_grid_of_fifteen_points(spark):
-    cells = grid.classify_cells(pts(spark, FIFTEEN), ["set_id"])
-    got = sorted((r.i, r.j, r.size, r.n3, r.n7, r.status) for r in cells.collect())
-    assert got == [(1, 2, 1, 3, 7, "uncertain"), (1, 11, 1, 1, 5, "uncertain"), (2, 2, 1, 3, 7, "uncertain"),
-                   (2, 3, 1, 3, 7, "uncertain"), (3, 14, 2, 2, 3, "sure"), (4, 3, 4, 4, 7, "inlier"),
-                   (4, 9, 1, 2, 3, "sure"), (4, 10, 1, 2, 3, "sure"), (9, 13, 1, 1, 3, "sure"),
-                   (11, 11, 1, 2, 3, "sure"), (12, 12, 1, 2, 3, "sure")]
 
+def test_neighbor_counts_of_readings(spark):
+    got = {r.point_id: r.n_neighbors for r in neighbors.point_neighbor_counts(pts(spark, READINGS), ["set_id"]).collect()}
+    assert got == {i: near(p, 1) for i, p in enumerate(READINGS)}
 
-def test_outlier_order_by_fewest_neighbours(spark):
-    out = neighbors.outlier_points(pts(spark, FIFTEEN), ["set_id"]).orderBy("n_neighbors", "point_id")
-    assert [r.point_id for r in out.collect()] == [1, 12, 4, 5, 10, 11, 13, 14, 0]
+
+@pytest.mark.parametrize("d,m", [(1, 3), (1, 2), (1, 14), (0.5, 2), (2, 4)])
+def test_outlier_counts_of_readings(spark, d, m):
+    p, cells = pts(spark, READINGS, d=d, m=m), expected_cells(d, m)
+    classified = grid.classify_cells(p, ["set_id"])
+    assert sorted((r.i, r.j, r.size, r.n3, r.n7, r.status) for r in classified.collect()) == cells
+    assert neighbors.outlier_points(p, ["set_id"]).count() == sum(near(q, d) <= m for q in READINGS)
+    row = grid.approx_outlier_counts(classified, ["set_id"]).first()
+    assert (row.n_sure, row.n_uncertain) == tuple(sum(c[2] for c in cells if c[5] == s) for s in ("sure", "uncertain"))
 
 
 def test_outlier_neighbor_pairs_explain_counts(spark):
-    p = pts(spark, FIFTEEN)
-    pairs = neighbors.outlier_neighbor_pairs(p, ["set_id"]).groupBy("point_id").count().collect()
+    pairs = neighbors.outlier_neighbor_pairs(pts(spark, READINGS), ["set_id"]).groupBy("point_id").count().collect()
     counts = {r.point_id: r["count"] for r in pairs}
-    for pid, n in enumerate(NEIGHBORS_AT_1):
-        if n <= 3:
-            assert counts.get(pid, 0) == n - 1
+    assert all(counts.get(i, 0) == near(p, 1) - 1 for i, p in enumerate(READINGS) if near(p, 1) <= 3)
 
 
 @pytest.mark.parametrize("coords,d,expected", [
@@ -76,13 +85,22 @@ def test_floor_puts_negative_fraction_in_cell_minus_one(spark):
     assert (r.i, r.j) == (-1, -1)
 
 
-def test_farthest_first_of_fifteen_points(spark):
-    t = farthest_first(pts(spark, FIFTEEN), ["set_id"])
-    assert [r.point_id for r in t.centers.orderBy("rank").collect()] == [0, 14, 5]
-    radius = kcenter.radius(pts(spark, FIFTEEN), t.centers, ["set_id"]).first().radius
-    assert radius == pytest.approx(1.941649, abs=1e-6)
-    curve = [r.radius for r in t.radii.orderBy("rank").collect()]
-    assert curve[-1] == pytest.approx(radius) and curve == sorted(curve, reverse=True)
+def test_farthest_first_of_readings(spark):
+    t = farthest_first(pts(spark, READINGS, k=4), ["set_id"])
+    centers, radii = expected_centers(4)
+    assert [r.point_id for r in t.centers.orderBy("rank").collect()] == centers
+    assert [r.radius for r in t.radii.orderBy("rank").collect()] == pytest.approx(radii)
+    assert kcenter.radius(pts(spark, READINGS), t.centers, ["set_id"]).first().radius == pytest.approx(radii[-1])
+
+
+@pytest.mark.parametrize("local_rows", [0, None])
+def test_ties_are_decided_on_rounded_distances(spark, local_rows):
+    # The squares of the two distances differ, their roots are the same double.
+    p = pts(spark, [(0, 0), (0.5, 1.0), (0.2, 1.1)], k=2)
+    t = farthest_first(p, ["set_id"], local_rows=local_rows)
+    assert [r.point_id for r in t.centers.orderBy("rank").collect()] == [0, 1]
+    centers = spark.createDataFrame([(1, 1, 0.5, 1.0), (1, 2, 0.2, 1.1)], "set_id int, rank int, x double, y double")
+    assert kcenter.nearest_center(p, centers, ["set_id"]).filter("point_id = 0").first().center_rank == 1
 
 
 def test_farthest_first_stops_at_distinct_points(spark):
@@ -92,7 +110,7 @@ def test_farthest_first_stops_at_distinct_points(spark):
 
 
 def test_coreset_with_one_group_equals_single_pass(spark):
-    p = pts(spark, FIFTEEN, l=1)
+    p = pts(spark, READINGS, l=1)
     single = [r.point_id for r in farthest_first(p, ["set_id"]).centers.orderBy("rank").collect()]
     core = [r.point_id for r in kcenter.coreset_centers(p, ["set_id"]).orderBy("rank").collect()]
     assert core == single
@@ -178,20 +196,20 @@ def test_reservoir_takes_everything_from_a_short_stream(spark):
     assert math.ceil(1 / 0.25) == 4
 
 
-def test_fifteen_point_file_with_crlf_and_no_final_newline(spark, scratch):
+def test_point_file_with_crlf_and_no_final_newline(spark, scratch):
     import os
     folder = os.path.join(scratch, "set-07")
     os.makedirs(folder)
-    body = "\r\n".join(f"{x},{y}" for x, y in FIFTEEN)
+    body = "\r\n".join(f"{x},{y}" for x, y in READINGS)
     with open(os.path.join(folder, "input.txt"), "w", newline="") as fh:
         fh.write(body)
     lines = S.read_point_files(spark, folder, r"set-(\d+)")
     rows = sorted(lines.collect(), key=lambda r: r.line_no)
-    assert [r.line_no for r in rows] == list(range(1, 16))
+    assert [r.line_no for r in rows] == list(range(1, len(READINGS) + 1))
     assert all(r.text.endswith("\r") for r in rows[:-1]) and not rows[-1].text.endswith("\r")
     assert {r.set_id for r in rows} == {7}
     got = sorted((r.line_no, r.x, r.y) for r in S.read_points(lines).collect())
-    assert got == [(i + 1, float(x), float(y)) for i, (x, y) in enumerate(FIFTEEN)]
+    assert got == [(i + 1, float(x), float(y)) for i, (x, y) in enumerate(READINGS)]
 
 
 def test_line_numbers_survive_split_files(spark, scratch):
