@@ -348,3 +348,30 @@ def radius_outlier_summary(spark: SparkSession, path: str) -> DataFrame:
     n_pts = pts.groupBy("set_id").agg(F.count(F.lit(1)).alias("n_points"))
     return (n_pts.join(rad, "set_id").join(counts, "set_id")
             .select("set_id", "n_points", "radius", "n_sure", "n_uncertain"))
+
+
+def _radius_status(pts: DataFrame, radii: DataFrame) -> DataFrame:
+    """Each point's cell status in the grid at D = its set's radius (exact coordinates when it is 0)."""
+    with_r = pts.join(radii, KEYS)
+    pos, zero = with_r.filter(F.col("radius") > 0), with_r.filter(F.col("radius") == 0)
+    cells = grid.classify_cells(pos, KEYS, d="radius").select("set_id", "i", "j", "status")
+    same = grid.exact_coordinate_cells(zero, KEYS).select("set_id", "cx", "cy", "status")
+    at_zero = zero.select("set_id", "point_id", zero_normalized("x").alias("cx"), zero_normalized("y").alias("cy"))
+    return (grid.assign_cells(pos, d="radius").join(cells, ["set_id", "i", "j"]).select("set_id", "point_id", "status")
+            .unionByName(at_zero.join(same, ["set_id", "cx", "cy"]).select("set_id", "point_id", "status")))
+
+
+def outliers_by_center(spark: SparkSession, path: str) -> DataFrame:
+    """Per centre: the points it serves, the exact outliers among them, and those the radius grid flags."""
+    pts, _ = _points(spark, path, P.distance_ok() & P.kcenter_ok())
+    run = farthest_first(pts, KEYS)
+    served = kcenter.nearest_center(pts, run.centers, KEYS).select("set_id", "point_id", "center_rank")
+    exact = neighbors.outlier_points(pts, KEYS).select("set_id", "point_id", F.lit(True).alias("outlier"))
+    status = _radius_status(pts, _final_radius(run.radii))
+    counts = (served.join(exact, ["set_id", "point_id"], "left").join(status, ["set_id", "point_id"], "left")
+              .groupBy("set_id", "center_rank").agg(
+                  F.count(F.lit(1)).alias("n_points"), F.count_if("outlier").alias("n_outliers"),
+                  F.count_if(F.col("status") == "sure").alias("n_sure"),
+                  F.count_if(F.col("status") == "uncertain").alias("n_uncertain")))
+    centers = run.centers.select("set_id", F.col("rank").cast("int").alias("center_rank"), "point_id")
+    return centers.join(counts, ["set_id", "center_rank"], "left").fillna(0, ["n_points", "n_outliers", "n_sure", "n_uncertain"])
