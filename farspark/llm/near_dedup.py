@@ -12,8 +12,9 @@ Groups of copies may hold a large part of all documents, so pairs within a group
 never listed.  Equal sets count as one.  The hub of a band is the set that meets the most
 others over all its bands, which is the text that a group's copies were made from, or one
 close to it.  Each set is first compared with the hub that it shares most bands with.
-That joins almost all of a group, and only pairs between sets that are still apart but
-share a band are compared afterwards, all of them.
+That joins almost all of a group.  Sets that are still apart but share a band are compared
+afterwards, all of them, in blocks of bounded size: a task looks its sets up in an index of
+the others and reports links only, so no table of pairs arises.
 
 Null and empty texts have an empty set and stay alone.  Repeated rows are copies of one
 another; a null id never names a group that has another id.
@@ -40,6 +41,8 @@ FRACTION_BITS = 10
 PERCENT = 75
 #: Below the threshold by 4.5 standard deviations of the estimate, sqrt(0.75 * 0.25 / 128).
 LEAST_ESTIMATE = 0.58
+#: Word sequences on either side of a block of comparisons.
+BLOCK = 500_000
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -81,17 +84,96 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part.loc[[100 * same >= PERCENT * (total - same) for same, total in both], ["a", "b"]]
 
 
-@F.pandas_udf(DoubleType())
-def estimate(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
+def estimated_similarity(left: np.ndarray, right: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """Similarity from the share of equal registers, less what equals by chance.
 
     Smallest values of sets of n and m members that differ still share a register with
     probability 0.7213 * n * m / (n + m)**2 / 2**FRACTION_BITS.
     """
-    left, right = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, BUCKETS) for x in (a, b))
-    n, m = n_a.to_numpy(np.float64), n_b.to_numpy(np.float64)
     chance = 0.7213 * n * m / (n + m) ** 2 / 2**FRACTION_BITS
-    return pd.Series(((left == right).mean(axis=1) - chance) / (1 - chance))
+    return ((left == right).mean(axis=1) - chance) / (1 - chance)
+
+
+def _unpacked(packed: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), np.uint16).reshape(-1, BUCKETS)
+
+
+@F.pandas_udf(DoubleType())
+def estimate(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
+    return pd.Series(estimated_similarity(_unpacked(a), _unpacked(b), n_a.to_numpy(np.float64), n_b.to_numpy(np.float64)))
+
+
+class _Index:
+    """Finds how many members each of many sets shares with a given one."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        members, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        order = np.argsort(members, kind="stable")
+        self.members, self.owners, self.size = members[order], owners[order], len(sets)
+
+    def shared(self, asked: np.ndarray) -> np.ndarray:
+        first, last = (np.searchsorted(self.members, asked, side) for side in ("left", "right"))
+        found = last - first
+        at = np.arange(found.sum()) + np.repeat(first - np.cumsum(found) + found, found)
+        return np.bincount(self.owners[at], minlength=self.size)
+
+
+def _links_in_block(block: pd.DataFrame) -> pd.DataFrame:
+    """Links from the sets that ask to the others; one to each component suffices."""
+    asking, others = block[block["asks"]], block[~block["asks"]]
+    links = []
+    if len(asking) and len(others):
+        registers, size = _unpacked(others["registers"]), others["n_shingles"].to_numpy(np.float64)
+        ids, component = others["set_id"].to_numpy(), others["component"].to_numpy()
+        place = np.arange(BUCKETS // BAND, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        bands = _Index(list(registers.view(np.uint64) ^ place))
+        members = _Index(shingle_sets([t.encode("utf-8", "surrogatepass") for t in others["text"]]))
+        for x in asking.itertuples():
+            own = np.frombuffer(x.registers, np.uint16)
+            near = np.flatnonzero((bands.shared(own.view(np.uint64) ^ place) > 0) & (component != x.component)
+                                  & (np.minimum(size, x.n_shingles) * 100 >= np.maximum(size, x.n_shingles) * PERCENT))
+            near = near[estimated_similarity(registers[near], own, size[near], float(x.n_shingles)) >= LEAST_ESTIMATE]
+            if len(near):
+                same = members.shared(shingle_sets([x.text.encode("utf-8", "surrogatepass")])[0])[near]
+                near = near[100 * same >= PERCENT * (size[near] + x.n_shingles - same)]
+                links += [(x.set_id, ids[near[i]]) for i in np.unique(component[near], return_index=True)[1]]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def text_of_sets(wanted: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """``sets`` that ``wanted`` (set_id) names, each with one text that has it."""
+    return sets.join(wanted, "set_id").join(texts, "row").dropDuplicates(["set_id"])
+
+
+def links_between_groups(apart: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between sets of different components that share a band.
+
+    ``apart`` has (main, set_id, component): sets in bands with more than one component, and
+    the largest component there.  Sets outside the main component ask all that meet it.  Few
+    sets share a block with those of other components; many are cut into parts on either
+    side, and each part meets each.
+    """
+    spark, stored = apart.sparkSession, job_dir(apart.sparkSession, "block-sizes")
+    asks = F.col("component") != F.col("main")
+    placed = apart.join(sets.select("set_id", "n_shingles"), "set_id")
+    placed.groupBy("main").agg(F.sum("n_shingles").alias("whole"), F.sum(F.when(asks, F.col("n_shingles"))).alias("asking")
+                               ).write.parquet(stored)
+    sizes = spark.read.parquet(stored)
+    small = F.col("whole") <= BLOCK
+    blocks = (sizes.filter(small).agg(F.sum("whole")).first()[0] or 0) // BLOCK + 1
+    sizes = sizes.select("main", F.when(small, F.pmod(F.xxhash64("main"), F.lit(blocks))).otherwise(F.col("main")).alias("block"),
+                         F.ceil(F.col("whole") / BLOCK).alias("parts"), F.ceil(F.col("asking") / BLOCK).alias("asking_parts"))
+    full = apart.join(sizes, "main").join(text_of_sets(apart.select("set_id").distinct(), sets, texts), "set_id")
+
+    def side(rows: DataFrame, asking: bool) -> DataFrame:
+        own, other = ("asking_parts", "parts") if asking else ("parts", "asking_parts")
+        return (rows.withColumn(f"{own}_at", F.pmod(F.xxhash64("set_id"), own))
+                .withColumn(f"{other}_at", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .select("block", "parts_at", "asking_parts_at", F.lit(asking).alias("asks"),
+                        "set_id", "component", "n_shingles", "registers", "text"))
+
+    return (side(full.filter(asks), True).unionByName(side(full, False))
+            .groupBy("block", "parts_at", "asking_parts_at").applyInPandas(_links_in_block, "a long, b long"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -109,7 +191,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     likely.write.parquet(path)
     likely = pairs.sparkSession.read.parquet(path)
     wanted = likely.select(F.col("a").alias("set_id")).union(likely.select("b")).distinct()
-    wanted = sets.select("set_id", "row").join(wanted, "set_id").join(texts, "row").dropDuplicates(["set_id"])
+    wanted = text_of_sets(wanted, sets.select("set_id", "row"), texts)
     return likely.join(text("a"), "a").join(text("b"), "b").mapInPandas(_similar, "a long, b long")
 
 
@@ -149,12 +231,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     main = (placed.groupBy("band", "component").count().groupBy("band")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
             .filter("parts > 1").drop("parts"))
-    apart = stored(placed.join(main, "band"), "apart")
-    stray = apart.filter("component <> main").select("band", F.col("set_id").alias("x"), F.col("component").alias("c"))
-    rest = (stray.join(apart, "band").filter((F.col("c") != F.col("component")) & (
-                (F.col("component") == F.col("main")) | (F.col("x") < F.col("set_id"))))
-            .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).distinct())
-    more = stored(confirmed(rest, sets, texts.drop("key")), "links-between-groups")
+    apart = stored(placed.join(main, "band").select("main", "set_id", "component").distinct(), "apart")
+    more = stored(links_between_groups(apart, sets, texts.drop("key")), "links-between-groups")
 
     group = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
     named = rows.drop("registers").join(group, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

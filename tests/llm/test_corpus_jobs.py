@@ -16,7 +16,9 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block", [500_000, 40])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     rng, texts = random.Random(3), [None, "", " ", "one two", "One  two", "one"]
     for size in (7, 30, 120):
         base = [f"w{rng.randrange(10_000)}" for _ in range(size)]
