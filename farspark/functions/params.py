@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 
 def distance_ok(d="d") -> Column:
-    """A usable distance: non-null, positive and finite."""
+    """A usable distance: a positive number, which may be infinite."""
     c = F.col(d)
-    return F.coalesce(c.isNotNull() & (c > 0) & (c < F.lit(float("inf"))), F.lit(False))
+    return F.coalesce((c > 0) & ~F.isnan(c), F.lit(False))
 
 
 def _ok(c: Column) -> Column:

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farspark.session import job_dir
+
 # Largest number of rows sent to every task as a broadcast side.
 BROADCAST_ROWS = 200_000
 
-# Largest per-group limit for which Spark inserts a group limit before the shuffle
-# (the default of spark.sql.optimizer.windowGroupLimitThreshold).
-GROUP_LIMIT_ROWS = 1000
-
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is at most ``max_rows``.
@@ -26,14 +24,19 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, known_rows:
 def top_per_group(df: DataFrame, keys, order, limit_col: str, max_limit: int) -> DataFrame:
     """The first ``limit_col`` rows of each group in ``order``, with a 1-based ``rank``.
 
-    ``max_limit`` is a literal bound of ``limit_col``; filtering on it lets Spark keep at
-    most that many rows per group in each task before the shuffle (a group limit), so a
-    large group never travels whole.
+    Each group is first cut to its limit within many parts, so no task sorts a large group
+    whole.  ``max_limit`` is a literal bound of ``limit_col``, which lets Spark drop rows
+    beyond it before they are shuffled.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    ranked = df.withColumn("rank", F.row_number().over(w))
-    return (ranked.filter(F.col("rank") <= F.lit(max(int(max_limit), 1)))
-            .filter(F.col("rank") <= F.col(limit_col)))
+    bound = F.lit(max(int(max_limit), 1))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def cut(rows: DataFrame, *by) -> DataFrame:
+        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        return ranked.filter(F.col("rank") <= bound).filter(F.col("rank") <= F.col(limit_col))
+
+    salted = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
+    return cut(cut(salted, *keys, "_part").drop("rank", "_part"), *keys)
 
 
 def max_param(df: DataFrame, col: str, default: int = 1) -> int:
@@ -42,13 +45,11 @@ def max_param(df: DataFrame, col: str, default: int = 1) -> int:
     return default if v is None else int(v)
 
 
-def materialize_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, int | None]:
-    """Compute a result that is small by construction once, so later uses do not recompute it.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df``, computed once: written to a new folder below the shared one, and read again.
 
-    Up to ``max_rows`` rows become a local relation of known size; a larger result is
-    persisted instead and its size reported as None.
+    The planner then knows its size, and a lost executor takes nothing of it along.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        return df.sparkSession.createDataFrame(rows, df.schema), len(rows)
-    return df.persist(), None
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

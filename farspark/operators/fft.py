@@ -4,12 +4,12 @@ For each group: centre 1 is the point with the smallest ``point_id``; each next
 is the point whose distance to its nearest chosen centre is largest, ties to the
 smallest ``point_id``; stop after ``k`` centres or when that largest distance is 0.
 
-Each round is one pass over the cached points: every point lowers its running
-distance with the newest centre of its group, and one partial-then-final aggregate per
-group finds the next centre.  Only one row per group reaches the driver per round, and
-the traversal of all groups runs in the same passes.  The running table is persisted
-and, every few rounds, checkpointed to the shared checkpoint folder so that a lost
-executor never replays more than a few rounds.
+Each round is one pass over the points of all groups that still need a centre: one
+partial-then-final aggregate finds the point that is farthest from its group's centres.
+The centres of a round are written to the shared folder and read again, so their size is
+known when the next round joins them to the points, and none of them passes through Spark's
+driver.  Each point's distance to its nearest centre is written every few rounds; in between,
+it is worked out from the centres since then, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -17,20 +17,16 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farspark.functions.geometry import dist
-from farspark.operators.common import checked_broadcast, materialize_small
-from farspark.session import checkpoint_root
+from farspark.operators.common import stored
+from farspark.session import job_dir
 
-CHECKPOINT_EVERY = 8
-
-# A group with at most this many points is traversed inside one task by a vectorised
-# kernel; larger groups use one distributed pass per round.
-LOCAL_GROUP_ROWS = 2_000_000
+#: Rounds after which the points are written with their distances.
+ROUNDS = 8
+_CENTRES = "array<struct<x:double,y:double>>"
 
 
 @dataclass
@@ -39,148 +35,36 @@ class Traversal:
     radii: DataFrame     # keys, rank, radius after ``rank`` centres
 
 
-def distributed_farthest_first(points: DataFrame, keys, k: str = "k",
-                               checkpoint_every: int = CHECKPOINT_EVERY) -> Traversal:
-    """Farthest-first centres of every group, one aggregation pass per round (any group size)."""
-    spark = points.sparkSession
-    keys = list(keys)
-    key_fields = [points.schema[c] for c in keys]
-    base = points.select(*keys, "point_id", "x", "y", F.col(k).cast("int").alias("_k"))
-
-    first = (base.groupBy(*keys)
-             .agg(F.min(F.struct("point_id", "x", "y")).alias("c"), F.max("_k").alias("_k"))
-             .collect())
-    centers, radii, limit, active = [], [], {}, []
-    for row in first:
-        key = tuple(row[c] for c in keys)
-        limit[key] = row["_k"]
-        centers.append((*key, 1, row["c"]["point_id"], row["c"]["x"], row["c"]["y"]))
-        active.append((*key, row["c"]["x"], row["c"]["y"]))
-
-    center_schema = T.StructType(key_fields + [T.StructField("_cx", T.DoubleType()),
-                                               T.StructField("_cy", T.DoubleType())])
-    cur = base.withColumn("_dist", F.lit(math.inf))
-    held = None
-    rnd = 1
-    while active:
-        newest = spark.createDataFrame(active, center_schema)
-        nxt = (cur.join(checked_broadcast(newest, known_rows=len(active)), keys)
-               .withColumn("_dist", F.least(F.col("_dist"), dist("x", "y", "_cx", "_cy")))
-               .drop("_cx", "_cy"))
-        if rnd % checkpoint_every == 0:
-            checkpoint_root(spark)
-            nxt = nxt.checkpoint(eager=True)
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        far = (nxt.groupBy(*keys)
-               .agg(F.max(F.struct(F.col("_dist"), F.bitwise_not(F.col("point_id")).alias("_nid"),
-                                   F.col("x"), F.col("y"))).alias("f"))
-               .collect())
-        if held is not None:
-            held.unpersist()
-        held = nxt if rnd % checkpoint_every else None
-        cur = nxt
-        active = []
-        for row in far:
-            key = tuple(row[c] for c in keys)
-            f = row["f"]
-            radii.append((*key, rnd, f["_dist"]))
-            if rnd < limit[key] and f["_dist"] > 0:
-                centers.append((*key, rnd + 1, ~f["_nid"], f["x"], f["y"]))
-                active.append((*key, f["x"], f["y"]))
-        rnd += 1
-    if held is not None:
-        held.unpersist()
-
-    cschema = T.StructType(key_fields + [T.StructField("rank", T.IntegerType()),
-                                         T.StructField("point_id", T.LongType()),
-                                         T.StructField("x", T.DoubleType()),
-                                         T.StructField("y", T.DoubleType())])
-    rschema = T.StructType(key_fields + [T.StructField("rank", T.IntegerType()),
-                                         T.StructField("radius", T.DoubleType())])
-    return Traversal(spark.createDataFrame(centers, cschema), spark.createDataFrame(radii, rschema))
-
-
-def _kernel(k_col: str, keys: list[str]):
-    """A grouped-map function running the traversal of one group with NumPy.
-
-    Self-contained so that Python workers need nothing but NumPy and pandas.
-    """
-    def run(pdf):
-        import numpy as np
-        import pandas as pd
-        pdf = pdf.sort_values("point_id", kind="stable")
-        ids = pdf["point_id"].to_numpy()
-        x = pdf["x"].to_numpy(dtype="float64")
-        y = pdf["y"].to_numpy(dtype="float64")
-        k = int(pdf[k_col].iloc[0])
-        nearest = np.full(len(ids), np.inf)
-        idx, rows = 0, []
-        for r in range(1, k + 1):
-            dx = x - x[idx]
-            dy = y - y[idx]
-            np.minimum(nearest, np.sqrt(dx * dx + dy * dy), out=nearest)
-            far = int(np.argmax(nearest))
-            rows.append((r, int(ids[idx]), float(x[idx]), float(y[idx]), float(nearest[far])))
-            if nearest[far] == 0:
-                break
-            idx = far
-        out = pd.DataFrame(rows, columns=["rank", "point_id", "x", "y", "radius"])
-        for c in keys:
-            out.insert(0, c, pdf[c].iloc[0])
-        return out[[*keys, "rank", "point_id", "x", "y", "radius"]]
-    return run
-
-
-def local_farthest_first(points: DataFrame, keys, k: str = "k") -> DataFrame:
-    """Traversal of each group inside one task: keys, rank, point_id, x, y, radius.
-
-    Only for groups whose size has been checked against ``LOCAL_GROUP_ROWS``.
-    """
-    keys = list(keys)
-    key_ddl = ", ".join(f"`{c}` {points.schema[c].dataType.simpleString()}" for c in keys)
-    schema = f"{key_ddl}, rank int, point_id bigint, x double, y double, radius double"
-    return (points.select(*keys, "point_id", "x", "y", F.col(k).cast("int").alias("_k"))
-            .groupBy(*keys).applyInPandas(_kernel("_k", keys), schema))
-
-
-def farthest_first(points: DataFrame, keys, k: str = "k", local_rows: int | None = None,
-                   size_bound: int | None = None) -> Traversal:
-    """Farthest-first centres of every group of ``points`` (columns keys, point_id, x, y, k).
-
-    Group sizes are counted first.  Groups of at most ``local_rows`` points run in one
-    pass with the vectorised kernel; larger ones, such as a set holding a third of all
-    rows, run in distributed rounds.  Both give identical centres.  ``size_bound`` is a
-    proven upper bound of every group's size (such as k*l for a coreset union); when it is
-    within ``local_rows`` no counting pass is needed.
-    """
-    keys = list(keys)
-    limit = LOCAL_GROUP_ROWS if local_rows is None else local_rows
-    spark = points.sparkSession
-    key_schema = T.StructType([points.schema[c] for c in keys])
-    parts = []
-    if size_bound is not None and size_bound <= limit:
-        local, _ = materialize_small(local_farthest_first(points, keys, k))
-        return Traversal(local.select(*keys, "rank", "point_id", "x", "y"), local.select(*keys, "rank", "radius"))
-    sizes = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).collect()
-    small = [tuple(r[c] for c in keys) for r in sizes if r["_n"] <= limit]
-    large = [tuple(r[c] for c in keys) for r in sizes if r["_n"] > limit]
-    if small:
-        sel = spark.createDataFrame(small, key_schema)
-        local = local_farthest_first(points.join(checked_broadcast(sel, known_rows=len(small)), keys), keys, k)
-        local, _ = materialize_small(local)
-        parts.append(Traversal(local.select(*keys, "rank", "point_id", "x", "y"),
-                               local.select(*keys, "rank", "radius")))
-    if large:
-        sel = spark.createDataFrame(large, key_schema)
-        parts.append(distributed_farthest_first(
-            points.join(checked_broadcast(sel, known_rows=len(large)), keys), keys, k))
-    if not parts:
-        empty = spark.createDataFrame([], T.StructType(list(key_schema) + [
-            T.StructField("rank", T.IntegerType()), T.StructField("point_id", T.LongType()),
-            T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]))
-        return Traversal(empty, empty.select(*keys, "rank", F.lit(None).cast("double").alias("radius")))
-    centers, radii = parts[0].centers, parts[0].radii
-    for p in parts[1:]:
-        centers, radii = centers.unionByName(p.centers), radii.unionByName(p.radii)
-    return Traversal(centers, radii)
+def farthest_first(points: DataFrame, keys, k: str = "k", rounds: int = ROUNDS) -> Traversal:
+    """Farthest-first centres of every group of ``points`` (columns keys, point_id, x, y, k)."""
+    spark, keys = points.sparkSession, list(keys)
+    folder = job_dir(spark, "farthest-first")
+
+    def found(df: DataFrame, turn: int) -> DataFrame:
+        # A row holds the centre of a rank, the radius with the centres before it, and the
+        # centres since the points were last written.
+        (df.select(*keys, F.lit(turn + 1).alias("rank"), "c.point_id", "c.x", "c.y", "_k", "radius",
+                   F.concat("_near", F.array(F.struct("c.x", "c.y"))).alias("_near"))
+         .write.parquet(f"{folder}/turn={turn}"))
+        return spark.read.parquet(f"{folder}/turn={turn}")
+
+    chosen = (F.col("rank") <= F.col("_k")) & (F.col("radius") > 0)
+    none = F.array().cast(_CENTRES)
+    state = stored(points.select(*keys, "point_id", "x", "y", F.col(k).cast("int").alias("_k"),
+                                 F.lit(math.inf).alias("_dist")), "traversed-points")
+    newest = found(state.groupBy(*keys).agg(F.min(F.struct("point_id", "x", "y")).alias("c"), F.max("_k").alias("_k"))
+                   .withColumns({"radius": F.lit(math.inf), "_near": none}), 0)
+    turn = 0
+    while not newest.isEmpty():
+        turn += 1
+        nearest = F.array_min(F.transform("_near", lambda c: dist(F.col("x"), F.col("y"), c["x"], c["y"])))
+        cur = state.join(newest.select(*keys, "_near"), keys).withColumn("_dist", F.least("_dist", nearest))
+        if turn % rounds == 0:
+            state = stored(cur.drop("_near"), "traversed-points")
+            cur = state.withColumn("_near", none)
+        far = cur.groupBy(*keys).agg(F.max("_k").alias("_k"), F.any_value("_near").alias("_near"), F.max(F.struct(
+            "_dist", F.bitwise_not("point_id").alias("_nid"), "point_id", "x", "y")).alias("c"))
+        newest = found(far.withColumn("radius", F.col("c._dist")), turn).filter(chosen)
+    turns = spark.read.parquet(*[f"{folder}/turn={t}" for t in range(turn + 1)])
+    return Traversal(turns.filter(chosen).select(*keys, "rank", "point_id", "x", "y"),
+                     turns.filter("rank > 1").select(*keys, (F.col("rank") - 1).alias("rank"), "radius"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from farspark.functions import params as P
 from farspark.functions.hashing import uniform
-from farspark.operators.common import GROUP_LIMIT_ROWS, materialize_small, max_param, top_per_group
+from farspark.operators.common import stored
 
 KEY = ["stream_id"]
 
@@ -67,28 +67,23 @@ def reservoir_sample(pre: DataFrame, catalog: DataFrame, seed: int = 42) -> Data
     stream in one task, rows are first cut at a priority t chosen so that a stream of n'
     items keeps about m + 4*sqrt(m) + 10 of them; a stream left with fewer than min(m, n')
     candidates (a more than four-sigma event) is redone without the cut, so the result is
-    exact.  Only the candidates, a few times m per stream, are then ranked.  When every m
-    is within Spark's window group limit, the per-task limit does the same in one pass.
+    exact.  Only the candidates, a few times m per stream, are then ranked.
     """
     par = usable_streams(catalog).select("stream_id", P.reservoir_size().alias("m"))
     scored = pre.join(par, KEY).withColumn("_u", uniform(f"reservoir:{seed}", "stream_id", "offset"))
-    m_max = max_param(par, "m")
-    if m_max <= GROUP_LIMIT_ROWS:
-        # Small m: each task keeps its m smallest per stream before the shuffle.
-        return top_per_group(scored, KEY, ["_u", "seq"], "m", m_max).select("stream_id", "seq", "item")
     lengths = stream_lengths(pre).join(par, KEY)
     keep = F.col("m") + F.lit(4.0) * F.sqrt(F.col("m")) + F.lit(10.0)
     cuts = lengths.select("stream_id", "m", F.least(F.lit(1.0), keep / F.col("n_items")).alias("_t"),
                           F.least(F.col("m"), F.col("n_items")).alias("_need"))
-    cuts, _ = materialize_small(cuts)
-    cand = scored.drop("m").join(F.broadcast(cuts), KEY).filter(F.col("_u") <= F.col("_t"))
+    cuts = stored(cuts, "reservoir-cuts")
+    cand = scored.drop("m").join(cuts, KEY).filter(F.col("_u") <= F.col("_t"))
     short = (cand.groupBy("stream_id").agg(F.count(F.lit(1)).alias("_got"))
              .join(cuts, KEY, "right").filter(F.coalesce(F.col("_got"), F.lit(0)) < F.col("_need"))
              .select("stream_id").collect())
     if short:
         redo = [r["stream_id"] for r in short]
         cand = cand.filter(~F.col("stream_id").isin(redo)).unionByName(
-            scored.drop("m").join(F.broadcast(cuts), KEY).filter(F.col("stream_id").isin(redo)))
+            scored.drop("m").join(cuts, KEY).filter(F.col("stream_id").isin(redo)))
     w = Window.partitionBy(*KEY).orderBy("_u", "seq")
     return (cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= F.col("m"))
             .select("stream_id", "seq", "item"))
@@ -114,11 +109,9 @@ def sticky_sample(pre: DataFrame, catalog: DataFrame, n: int, seed: int = 42) ->
     admitted = (drawn.groupBy("stream_id", "item")
                 .agg(F.min(F.when(F.col("_u") < F.col("_p"), F.col("seq"))).alias("_adm"))
                 .filter(F.col("_adm").isNotNull()))
-    # About r admissions per stream: computed once and broadcast when their count is
-    # within bounds, so the hot items' rows never gather in one join task.
-    admitted, n_admitted = materialize_small(admitted)
-    side = F.broadcast(admitted) if n_admitted is not None else admitted
-    return (pre.join(side, ["stream_id", "item"])
+    # About r admissions per stream.  Their size is known once they are stored, so the
+    # planner broadcasts them and the hot items' rows do not gather in one join task.
+    return (pre.join(stored(admitted, "admitted-items"), ["stream_id", "item"])
             .filter(F.col("seq") >= F.col("_adm"))
             .groupBy("stream_id", "item").agg(F.count(F.lit(1)).alias("est_cnt")))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farspark.functions.geometry import dist
-from farspark.operators.common import checked_broadcast
+from farspark.operators.common import stored
 from farspark.operators.fft import Traversal, farthest_first
 
 
@@ -27,25 +27,22 @@ def coreset(points: DataFrame, keys, k: str = "k", l: str = "l") -> Traversal:
 
 
 def coreset_centers(points: DataFrame, keys, k: str = "k", l: str = "l") -> DataFrame:
-    """Final centres: farthest-first over the union of the group coresets.
-
-    The union holds at most k*l points per set, so it is traversed inside one task.
-    """
+    """Final centres: farthest-first over the union of the group coresets, at most k*l points per set."""
     core = coreset(points, keys, k, l).centers
-    limits = points.select(*dict.fromkeys([*keys, k, l])).dropDuplicates(list(keys))
-    bound = limits.agg(F.max(F.col(k).cast("bigint") * F.col(l))).first()[0] or 0
-    union = core.select(*keys, "point_id", "x", "y").join(limits.select(*dict.fromkeys([*keys, k])), list(keys))
-    return farthest_first(union, keys, k, size_bound=bound).centers
+    limits = points.groupBy(*keys).agg(F.max(k).alias(k))
+    union = core.select(*keys, "point_id", "x", "y").join(limits, list(keys))
+    return farthest_first(union, keys, k).centers
 
 
 def nearest_center(points: DataFrame, centers: DataFrame, keys) -> DataFrame:
     """Each point's nearest centre of its group (ties to the lowest rank) and the distance.
 
-    The centres of a group travel as one array, so the points are never shuffled.
+    The centres of a group travel as one array.  They are written and read again, so that
+    the planner knows their size and, while it is small, does not shuffle the points.
     """
     keys = list(keys)
     arrays = centers.groupBy(*keys).agg(F.collect_list(F.struct("rank", "x", "y")).alias("_cs"))
-    arrays = checked_broadcast(arrays, known_rows=None)
+    arrays = stored(arrays, "centres")
     best = F.array_min(F.transform("_cs", lambda c: F.struct(
         dist(F.col("x"), F.col("y"), c["x"], c["y"]).alias("dist"), c["rank"].alias("rank"))))
     return (points.join(arrays, keys)

@@ -28,12 +28,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farspark.functions.geometry import (box_max_sq, box_min_sq, boxes_max_sq, boxes_min_sq,
                                          cell_index, cell_side, sq_dist)
+from farspark.operators.common import stored
 
 _BOX = ["minx", "maxx", "miny", "maxy"]
 
@@ -74,8 +74,8 @@ def count_neighbors(points: DataFrame, keys, d: str = "d", m: str | None = None)
     dd = F.col(d) * F.col(d)
 
     coords = (points.groupBy(*keys, *params, "x", "y").agg(F.count(F.lit(1)).alias("w"))
-              .withColumns({"i": cell_index("x", cell_side(d)), "j": cell_index("y", cell_side(d))})
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .withColumns({"i": cell_index("x", cell_side(d)), "j": cell_index("y", cell_side(d))}))
+    coords = stored(coords, "coordinates")
 
     cells = coords.groupBy(*keys, *params, "i", "j").agg(
         F.sum("w").alias("size"),
@@ -113,7 +113,12 @@ def count_neighbors(points: DataFrame, keys, d: str = "d", m: str | None = None)
     # execution, which sizes partitions by input bytes, does not squeeze the output into
     # a few tasks.
     parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = (coords.select(*keys, "i", "j", "x", "y").repartition(parts, *keys, "i", "j")
+    near = coords.select(*keys, "i", "j", "x", "y")
+    if m is not None:
+        # Coordinates of cells that were ruled out are left behind before anything is shuffled
+        # by cell; a cell that is left holds few points, so none of these keys is hot.
+        near = near.join(stored(slim.select(*keys, "i", "j").distinct(), "open-cells"), [*keys, "i", "j"], "left_semi")
+    links = (near.repartition(parts, *keys, "i", "j")
              .join(slim.repartition(parts, *keys, "i", "j"), [*keys, "i", "j"])
              .withColumn("pkind", F.when(F.col("kind") == "full", F.lit("carrier"))
                          .when(box_max_sq("x", "y", *tb) <= dd, F.lit("full"))

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from farspark.functions import params as P
 from farspark.functions.geometry import is_finite, zero_normalized
 from farspark.operators import grid, kcenter, neighbors
-from farspark.operators.common import max_param, top_per_group
+from farspark.operators.common import max_param, stored, top_per_group
 from farspark.operators.fft import farthest_first
-from farspark.session import job_dir
 from farspark.sources.points import point_sets, typed_points, valid_points, with_params
 
 KEYS = ["set_id"]
@@ -297,6 +296,17 @@ def kcenter_cluster_sizes(spark: SparkSession, path: str) -> DataFrame:
         "set_id", "center_rank", "point_id", "n_points", "max_dist")
 
 
+def kcenter_without_outliers(spark: SparkSession, path: str) -> DataFrame:
+    """Farthest-first centres among each set's inliers, with the points that each one serves."""
+    pts, _ = _points(spark, path, P.outlier_ok(), ("d", "m", "k"))
+    outliers = neighbors.outlier_points(pts, KEYS).select("set_id", "point_id")
+    inliers = stored(pts.join(outliers, ["set_id", "point_id"], "left_anti"), "inliers")
+    centers = farthest_first(inliers, KEYS).centers
+    sizes = kcenter.nearest_center(inliers, centers, KEYS).groupBy("set_id", F.col("center_rank").alias("rank")).agg(
+        F.count(F.lit(1)).alias("n_points"), F.max("dist").alias("max_dist"))
+    return centers.join(sizes, ["set_id", "rank"]).select("set_id", "rank", "point_id", "x", "y", "n_points", "max_dist")
+
+
 def kcenter_coreset(spark: SparkSession, path: str) -> DataFrame:
     pts = _kc_points(spark, path, P.k_ok() & P.l_ok())
     return kcenter.coreset(pts, KEYS).centers.select("set_id", "grp", "rank", "point_id", "x", "y")
@@ -329,9 +339,7 @@ def radius_grid_counts(pts: DataFrame, radii: DataFrame, keys) -> DataFrame:
     """Grid counts per group with D = that group's radius (exact coordinates when it is 0)."""
     # Read back from a table, the radii have a known size, and the planner broadcasts them
     # instead of shuffling all points by set.
-    stored = job_dir(radii.sparkSession, "radii")
-    radii.write.parquet(stored)
-    with_r = pts.join(radii.sparkSession.read.parquet(stored), keys)
+    with_r = pts.join(stored(radii, "radii"), keys)
     pos = with_r.filter(F.col("radius") > 0)
     zero = with_r.filter(F.col("radius") == 0)
     a = grid.approx_outlier_counts(grid.classify_cells(pos, keys, d="radius"), keys)

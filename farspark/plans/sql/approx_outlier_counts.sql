@@ -1,7 +1,7 @@
 -- Grid estimate per set: points in sure and in uncertain cells.
 with v as (select p.set_id, p.point_id, p.x, p.y, s.d, s.m, s.k from points p join point_sets s using (set_id)
            where p.x is not null and p.y is not null and isfinite(p.x) and isfinite(p.y)
-             and s.d > 0 and isfinite(s.d) and s.m >= 0),
+             and s.d > 0 and s.m >= 0),
 c as (select set_id, m, floor(x / (d / (2.0::double * sqrt(2.0::double))))::bigint as i,
              floor(y / (d / (2.0::double * sqrt(2.0::double))))::bigint as j, count(*)::bigint as size
       from v group by all),

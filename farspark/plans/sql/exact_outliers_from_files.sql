@@ -17,7 +17,7 @@ r as (select file_name, line_no, set_id, text,
                   when y0 is null or not isfinite(y0) then 'bad_y' end as reason
       from q),
 v as (select r.set_id, r.file_name, r.line_no, r.x, r.y, s.d, s.m from r join point_sets s using (set_id)
-      where r.reason is null and s.d > 0 and isfinite(s.d) and s.m >= 0)
+      where r.reason is null and s.d > 0 and s.m >= 0)
 select a.set_id, a.file_name, a.line_no, a.x, a.y, count(*)::bigint as n_neighbors
 from v a join v b on a.set_id = b.set_id and (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= a.d * a.d
 group by a.set_id, a.file_name, a.line_no, a.x, a.y, a.m having count(*) <= a.m

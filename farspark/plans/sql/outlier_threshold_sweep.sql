@@ -4,7 +4,7 @@ g as (select unnest([0.5, 1.0, 2.0]::double[]) as g),
 v as (select p.set_id, p.point_id, p.x, p.y, f.f, f.f * s.d as dist, s.m
       from points p join point_sets s using (set_id) cross join f
       where p.x is not null and p.y is not null and isfinite(p.x) and isfinite(p.y)
-        and s.d > 0 and isfinite(s.d) and s.m >= 0),
+        and s.d > 0 and s.m >= 0),
 nb as (select a.set_id, a.f, a.point_id, count(*)::bigint as n_neighbors
        from v a join v b on a.set_id = b.set_id and a.f = b.f
         and (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= a.dist * a.dist

@@ -17,7 +17,7 @@ r as (select file_name, line_no, set_id, text,
                   when y0 is null or not isfinite(y0) then 'bad_y' end as reason
       from q),
 v as (select r.set_id, r.x, r.y, s.d, s.k from r join point_sets s using (set_id)
-      where r.reason is null and s.d > 0 and isfinite(s.d) and s.m >= 0 and s.k >= 1),
+      where r.reason is null and s.d > 0 and s.m >= 0 and s.k >= 1),
 c as (select set_id, k, floor(x / (d / (2.0::double * sqrt(2.0::double))))::bigint as i,
              floor(y / (d / (2.0::double * sqrt(2.0::double))))::bigint as j, count(*)::bigint as size
       from v group by all),

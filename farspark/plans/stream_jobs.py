@@ -7,19 +7,20 @@ run is repeatable; their laws, not their exact rows, are what a user can rely on
 Batch jobs read the log as a table.  The streaming jobs (``read_item_stream``,
 ``stream_prefix``, ``stream_histogram``, ``reservoir_sample``, ``sticky_sample``,
 ``running_frequent_items`` and ``frequent_items_report``) read it with Structured
-Streaming from a checkpoint and give the same rows.
+Streaming from a checkpoint and give the same rows.  A job that is given the ``work_dir`` of
+an earlier run continues where that one stopped; without it, a run starts afresh.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farspark.functions import params as P
 from farspark.operators import frequent as FQ
+from farspark.operators.common import stored
 from farspark.session import job_dir
-from farspark.sources.items import (item_events, item_lines, malformed_stream_lines as _malformed,
+from farspark.sources.items import (events_of_first_items, item_events, item_lines, items_by_day, malformed_stream_lines as _malformed,
                                     out_of_order_events as _out_of_order, positioned_items,
                                     redelivered_events as _redelivered, stream_catalog,
                                     stream_ingest_stats as _ingest)
@@ -31,14 +32,10 @@ DEFAULT_SEED = 42
 SWEEP_PHIS = ["0.01", "0.02", "0.05", "0.1", "0.2"]
 
 
-def _positioned(spark: SparkSession, path: str) -> DataFrame:
-    return positioned_items(item_lines(item_events(spark, path)))
-
-
 def _prefix(spark, path, n):
-    """The first n items of every stream, kept in memory: several summaries reuse it, and
-    it holds at most n rows per stream however large the log is."""
-    return FQ.prefix(_positioned(spark, path), n).persist(StorageLevel.MEMORY_AND_DISK)
+    """The first n items of every stream, written once because several summaries read them."""
+    early = events_of_first_items(item_events(spark, path), n)
+    return stored(FQ.prefix(positioned_items(item_lines(early)), n), "stream-prefix")
 
 
 # ---------------------------------------------------------------- log quality
@@ -183,25 +180,39 @@ def cross_stream_frequent_items(spark: SparkSession, path: str, n: int = DEFAULT
         .filter(F.col("n_streams") >= 2))
 
 
+def frequent_items_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """Frequent items of each usable stream among the whole log's items of each UTC day.
+
+    A line counts on the day of its earliest delivery, however often it came again.
+    """
+    counts = items_by_day(item_events(spark, path)).groupBy("stream_id", "day", "item").agg(F.count(F.lit(1)).alias("cnt"))
+    days = counts.groupBy("stream_id", "day").agg(F.sum("cnt").alias("n_items"))
+    phi = FQ.usable_streams(stream_catalog(spark, path)).select("stream_id", "phi")
+    return (counts.join(F.broadcast(phi), "stream_id").join(days, ["stream_id", "day"])
+            .filter(F.col("cnt") >= F.col("phi") * F.col("n_items").cast("decimal(20,0)"))
+            .select("stream_id", "day", "item", "cnt", "n_items"))
+
+
 # ---------------------------------------------------------------- streaming jobs
 
-def read_item_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Land the delivery log with Structured Streaming and return the positioned item table."""
-    out = job_dir(spark, "read_item_stream")
+def read_item_stream(spark: SparkSession, path: str, files_per_batch: int | None = None,
+                     work_dir: str | None = None) -> DataFrame:
+    """Land the delivery log with Structured Streaming, write the positioned item table and return it."""
+    out = work_dir or job_dir(spark, "read_item_stream")
     items, _ = land_items(spark, event_stream(spark, path, max_files_per_trigger=files_per_batch), out)
-    return positioned_items(items)
+    return stored(positioned_items(items), "positioned-items")
 
 
-def _stream_prefix(spark, path, n, name, on_epoch=None, files_per_batch=None):
-    """Run the prefix stream; the positioned result (at most n rows per stream) is kept in
-    memory because the summaries built on it read it several times."""
+def _stream_prefix(spark, path, n, name, on_epoch=None, files_per_batch=None, work_dir=None):
+    """Run the prefix stream; its result is written once because several summaries read it."""
     pre = run_prefix(spark, event_stream(spark, path, max_files_per_trigger=files_per_batch), n,
-                     job_dir(spark, name), on_epoch)
-    return pre.persist(StorageLevel.MEMORY_AND_DISK)
+                     work_dir or job_dir(spark, name), on_epoch)
+    return stored(pre, "stream-prefix")
 
 
-def stream_prefix(spark: SparkSession, path: str, n: int = DEFAULT_N, files_per_batch: int | None = None) -> DataFrame:
-    return _stream_prefix(spark, path, n, "stream_prefix", files_per_batch=files_per_batch).select(
+def stream_prefix(spark: SparkSession, path: str, n: int = DEFAULT_N, files_per_batch: int | None = None,
+                  work_dir: str | None = None) -> DataFrame:
+    return _stream_prefix(spark, path, n, "stream_prefix", files_per_batch=files_per_batch, work_dir=work_dir).select(
         "stream_id", "seq", "item")
 
 
@@ -209,14 +220,14 @@ HIST_SCHEMA = "stream_id int, item bigint, cnt bigint"
 
 
 def stream_histogram(spark: SparkSession, path: str, n: int = DEFAULT_N,
-                     files_per_batch: int | None = None) -> DataFrame:
+                     files_per_batch: int | None = None, work_dir: str | None = None) -> DataFrame:
     """Exact item counts over each stream's first n items, kept as state per micro-batch.
 
     After every micro-batch the counts are updated by the lines that entered the prefix
     and the lines a late, earlier line pushed out of it, and written as that batch's
     state; a restarted job continues from the last written state.
     """
-    out = job_dir(spark, "stream_histogram")
+    out = work_dir or job_dir(spark, "stream_histogram")
     root = f"{out}/histogram"
 
     def update(state: DataFrame, epoch: int, previous: DataFrame | None) -> None:
@@ -236,8 +247,8 @@ def stream_histogram(spark: SparkSession, path: str, n: int = DEFAULT_N,
     return latest_epoch(spark, root, HIST_SCHEMA)
 
 
-def _summary_job(spark, path, name, schema, summarize, n, files_per_batch=None):
-    out = job_dir(spark, name)
+def _summary_job(spark, path, name, schema, summarize, n, files_per_batch=None, work_dir=None):
+    out = work_dir or job_dir(spark, name)
     root = f"{out}/summary"
 
     def write(state: DataFrame, epoch: int, previous: DataFrame | None) -> None:
@@ -247,23 +258,26 @@ def _summary_job(spark, path, name, schema, summarize, n, files_per_batch=None):
     return latest_epoch(spark, root, schema)
 
 
-def reservoir_sample(spark: SparkSession, path: str, n: int = DEFAULT_N, seed: int = DEFAULT_SEED, files_per_batch: int | None = None) -> DataFrame:
+def reservoir_sample(spark: SparkSession, path: str, n: int = DEFAULT_N, seed: int = DEFAULT_SEED,
+    files_per_batch: int | None = None, work_dir: str | None = None) -> DataFrame:
     """The reservoir of each usable stream, rewritten as state after every micro-batch."""
     cat = stream_catalog(spark, path)
     return _summary_job(spark, path, "reservoir_sample", "stream_id int, seq bigint, item bigint",
-                        lambda pre: FQ.reservoir_sample(pre, cat, seed), n, files_per_batch)
+                        lambda pre: FQ.reservoir_sample(pre, cat, seed), n, files_per_batch, work_dir)
 
 
-def sticky_sample(spark: SparkSession, path: str, n: int = DEFAULT_N, seed: int = DEFAULT_SEED, files_per_batch: int | None = None) -> DataFrame:
+def sticky_sample(spark: SparkSession, path: str, n: int = DEFAULT_N, seed: int = DEFAULT_SEED,
+    files_per_batch: int | None = None, work_dir: str | None = None) -> DataFrame:
     """The tracked items of each usable stream, rewritten as state after every micro-batch."""
     cat = stream_catalog(spark, path)
     return _summary_job(spark, path, "sticky_sample", "stream_id int, item bigint, est_cnt bigint",
-                        lambda pre: FQ.sticky_sample(pre, cat, n, seed), n, files_per_batch)
+                        lambda pre: FQ.sticky_sample(pre, cat, n, seed), n, files_per_batch, work_dir)
 
 
-def frequent_items_report(spark: SparkSession, path: str, n: int = DEFAULT_N, seed: int = DEFAULT_SEED, files_per_batch: int | None = None) -> DataFrame:
+def frequent_items_report(spark: SparkSession, path: str, n: int = DEFAULT_N, seed: int = DEFAULT_SEED,
+    files_per_batch: int | None = None, work_dir: str | None = None) -> DataFrame:
     """The whole streaming job: exact, reservoir and sticky items over each stream's first n."""
-    pre = _stream_prefix(spark, path, n, "frequent_items_report", files_per_batch=files_per_batch)
+    pre = _stream_prefix(spark, path, n, "frequent_items_report", files_per_batch=files_per_batch, work_dir=work_dir)
     return _Results(pre, stream_catalog(spark, path), n, seed).report()
 
 

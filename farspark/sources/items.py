@@ -9,11 +9,12 @@ among the item lines of its stream, in offset order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farspark.functions.parsing import parse_item
 from farspark.operators.blocked import later_minimum, running_rank
+from farspark.operators.common import stored
 from farspark.sources.tables import read_table
 
 STREAM_PARAMS = ["stream_id", "phi", "epsilon", "delta"]
@@ -37,6 +38,30 @@ def item_lines(events: DataFrame) -> DataFrame:
     return stream_lines(events).filter(F.col("item").isNotNull()).select("stream_id", "offset", "item")
 
 
+def items_by_day(events: DataFrame) -> DataFrame:
+    """``stream_id, day, item`` of each item line, on the UTC day of its first delivery."""
+    first = events.groupBy("stream_id", "offset").agg(F.min("received_at").alias("at"), F.first("payload").alias("payload"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("at") / 86_400_000_000).cast("int"))
+    return first.select("stream_id", day.alias("day"), parse_item(F.col("payload")).alias("item")).filter("item is not null")
+
+
+def events_of_first_items(events: DataFrame, n: int) -> DataFrame:
+    """The deliveries that can belong to the first ``n`` items of their stream.
+
+    Distinct item offsets are counted exactly as bitmaps of 32,768 neighbouring offsets,
+    merged before the shuffle.  The block in which a stream reaches n items is the last
+    one it needs, so later deliveries are never shuffled.
+    """
+    block = F.bitmap_bucket_number("offset")
+    counts = (events.filter(parse_item(F.col("payload")).isNotNull()).groupBy("stream_id", block.alias("block"))
+              .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("offset"))).alias("items")))
+    total = F.sum("items").over(Window.partitionBy("stream_id").orderBy("block"))
+    last = (counts.withColumn("total", total).filter(F.col("total") >= n)
+            .groupBy("stream_id").agg(F.min("block").alias("_last")))
+    return (events.join(stored(last, "last-blocks"), "stream_id", "left")
+            .filter(F.col("_last").isNull() | (block <= F.col("_last"))).drop("_last"))
+
+
 def malformed_stream_lines(events: DataFrame) -> DataFrame:
     """Lines whose payload is not an item, unchanged: the quarantine table."""
     return stream_lines(events).filter(F.col("item").isNull()).select("stream_id", "offset", "payload")

@@ -111,9 +111,12 @@ def run_prefix(spark: SparkSession, events: DataFrame, n: int, out_dir: str,
 
     def write(batch: DataFrame, epoch: int) -> None:
         parsed = _parsed(batch).persist()
-        (parsed.filter(F.col("item").isNull()).select("stream_id", "offset", "payload")
-         .dropDuplicates(["stream_id", "offset"])
-         .write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch}"))
+        bad = (parsed.filter(F.col("item").isNull()).select("stream_id", "offset", "payload")
+               .dropDuplicates(["stream_id", "offset"]))
+        aside = [f"{out_dir}/quarantine/epoch={e}" for e in _epochs(spark, f"{out_dir}/quarantine") if e < epoch]
+        if aside:
+            bad = bad.join(spark.read.schema(BAD_SCHEMA).parquet(*aside), ["stream_id", "offset"], "left_anti")
+        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch}")
         new = parsed.filter(F.col("item").isNotNull()).select("stream_id", "offset", "item")
         done = [e for e in _epochs(spark, state_root) if e < epoch]
         previous = None

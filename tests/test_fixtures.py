@@ -93,11 +93,10 @@ def test_farthest_first_of_readings(spark):
     assert kcenter.radius(pts(spark, READINGS), t.centers, ["set_id"]).first().radius == pytest.approx(radii[-1])
 
 
-@pytest.mark.parametrize("local_rows", [0, None])
-def test_ties_are_decided_on_rounded_distances(spark, local_rows):
+def test_ties_are_decided_on_rounded_distances(spark):
     # The squares of the two distances differ, their roots are the same double.
     p = pts(spark, [(0, 0), (0.5, 1.0), (0.2, 1.1)], k=2)
-    t = farthest_first(p, ["set_id"], local_rows=local_rows)
+    t = farthest_first(p, ["set_id"])
     assert [r.point_id for r in t.centers.orderBy("rank").collect()] == [0, 1]
     centers = spark.createDataFrame([(1, 1, 0.5, 1.0), (1, 2, 0.2, 1.1)], "set_id int, rank int, x double, y double")
     assert kcenter.nearest_center(p, centers, ["set_id"]).filter("point_id = 0").first().center_rank == 1

@@ -97,19 +97,28 @@ def optimum_radius(xy, k):
     return best
 
 
+def plain_traversal(rows):
+    """Ids of the farthest-first centres of one set, point by point."""
+    rows = sorted(rows, key=lambda r: r[1])
+    centres = [rows[0]]
+    while len(centres) < rows[0][6]:
+        near = [min(math.sqrt((r[2] - c[2]) ** 2 + (r[3] - c[3]) ** 2) for c in centres) for r in rows]
+        if max(near) == 0:
+            break
+        centres.append(rows[near.index(max(near))])
+    return [c[1] for c in centres]
+
+
 @settings(max_examples=2, deadline=None)
 @given(st.integers(0, 10_000))
-def test_traversal_paths_agree_and_approximate(spark, seed):
+def test_traversal_follows_its_rule_and_approximates(spark, seed):
     rows = random_sets(seed, n_sets=12, max_n=9)
     df = spark.createDataFrame(rows, SCHEMA)
-    local = farthest_first(df, ["set_id"])
-    dist = farthest_first(df, ["set_id"], local_rows=0)
-    def key(r):
-        return (r.set_id, r.rank)
-
-    assert sorted(local.centers.collect(), key=key) == sorted(dist.centers.collect(), key=key)
-    assert sorted(local.radii.collect(), key=key) == sorted(dist.radii.collect(), key=key)
-    rad = {r.set_id: r.radius for r in kcenter.radius(df, local.centers, ["set_id"]).collect()}
+    run = farthest_first(df, ["set_id"])
+    chosen = {(r.set_id, r.rank): r.point_id for r in run.centers.collect()}
+    assert chosen == {(s, i + 1): p for s in {r[0] for r in rows}
+                      for i, p in enumerate(plain_traversal([r for r in rows if r[0] == s]))}
+    rad = {r.set_id: r.radius for r in kcenter.radius(df, run.centers, ["set_id"]).collect()}
     core = {r.set_id: r.radius for r in kcenter.radius(df, kcenter.coreset_centers(df, ["set_id"]), ["set_id"]).collect()}
     for s in rad:
         rs = [r for r in rows if r[0] == s]

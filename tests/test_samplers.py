@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from farspark.functions.hashing import uniform
 from farspark.operators import frequent
 from farspark.sources.items import item_lines, positioned_items
 
@@ -46,11 +47,12 @@ def test_sticky_estimates_and_misses(spark):
     assert all(true_cnt[r.item] >= 0.1 * n for r in reported.collect())
 
 
-def test_reservoir_cut_path_equals_group_limit_path(spark, monkeypatch):
-    from farspark.operators import frequent as FQ
-    stream = list(range(300))
-    pre, cat = many_streams(spark, stream, "0.05", "0.01", "0.1")
-    fast = sorted(tuple(r) for r in FQ.reservoir_sample(pre, cat, seed=2).collect())
-    monkeypatch.setattr(FQ, "GROUP_LIMIT_ROWS", 0)
-    cut = sorted(tuple(r) for r in FQ.reservoir_sample(pre, cat, seed=2).collect())
-    assert fast == cut and len(fast) == 20 * N_STREAMS
+def test_reservoir_keeps_the_smallest_draws(spark):
+    pre, cat = many_streams(spark, list(range(300)), "0.05", "0.01", "0.1")
+    draws = pre.withColumn("u", uniform("reservoir:2", "stream_id", "offset")).collect()
+    expected = set()
+    for stream in {r.stream_id for r in draws}:
+        own = sorted((r.u, r.seq) for r in draws if r.stream_id == stream)
+        expected |= {(stream, seq) for _, seq in own[:20]}
+    found = frequent.reservoir_sample(pre, cat, seed=2).collect()
+    assert len(found) == len(expected) and {(r.stream_id, r.seq) for r in found} == expected

@@ -108,3 +108,32 @@ def test_streaming_summaries_equal_batch_across_batches(spark, data_dir, scratch
     assert rows_of(res) == rows_of(frequent.reservoir_sample(pre, cat, seed=4))
     sticky = stream_jobs.sticky_sample(spark, scratch, n=200, seed=4, files_per_batch=2)
     assert rows_of(sticky) == rows_of(frequent.sticky_sample(pre, cat, 200, seed=4))
+
+
+def test_registered_jobs_continue_in_their_work_dir(spark, data_dir, scratch):
+    from farspark.plans import stream_jobs
+    src = os.path.join(data_dir, "sf0.001")
+    staging, live = os.path.join(scratch, "staging"), os.path.join(scratch, "live")
+    os.makedirs(staging)
+    _, paths = split_log(src, staging, 2)
+    os.makedirs(os.path.join(live, "item_events.parquet"))
+    shutil.copy2(os.path.join(src, "streams.parquet"), live)
+    jobs = {"read_item_stream": {}, "stream_histogram": {"n": 200}, "reservoir_sample": {"n": 200},
+            "sticky_sample": {"n": 200}, "frequent_items_report": {"n": 200}}
+    for path in paths:
+        shutil.copy2(path, os.path.join(live, "item_events.parquet"))
+        found = {name: rows_of(getattr(stream_jobs, name)(spark, live, work_dir=os.path.join(scratch, name), **n))
+                 for name, n in jobs.items()}
+    for name, n in jobs.items():
+        assert found[name] == rows_of(getattr(stream_jobs, name)(spark, src, **n)), name
+
+
+def test_bad_line_is_set_aside_once(spark, scratch):
+    # A made-up bad line that is delivered again in a later batch.
+    log = os.path.join(scratch, "item_events.parquet")
+    for batch in (1, 2):
+        (spark.createDataFrame([(1, 5, batch, "oops"), (1, 6 + batch, batch, "7")], "stream_id int, offset long, batch_id long, payload string")
+         .selectExpr("stream_id", "offset", "batch_id", "timestamp_seconds(batch_id) as received_at", "payload")
+         .write.mode("append").parquet(log))
+        run_prefix(spark, event_stream(spark, scratch), 10, os.path.join(scratch, "job"))
+    assert spark.read.parquet(os.path.join(scratch, "job", "quarantine")).count() == 1
