@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from farspark.llm.components import connected_components
-from farspark.llm.shingles import chunks, shingle_sets
+from farspark.llm.shingles import chunks, sets_of_texts, shingle_sets
 from farspark.session import job_dir
 
 BUCKETS = 128
@@ -127,14 +127,14 @@ def _links_in_block(block: pd.DataFrame) -> pd.DataFrame:
         ids, component = others["set_id"].to_numpy(), others["component"].to_numpy()
         place = np.arange(BUCKETS // BAND, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         bands = _Index(list(registers.view(np.uint64) ^ place))
-        members = _Index(shingle_sets([t.encode("utf-8", "surrogatepass") for t in others["text"]]))
+        members = _Index(sets_of_texts(others["text"]))
         for x in asking.itertuples():
             own = np.frombuffer(x.registers, np.uint16)
             near = np.flatnonzero((bands.shared(own.view(np.uint64) ^ place) > 0) & (component != x.component)
                                   & (np.minimum(size, x.n_shingles) * 100 >= np.maximum(size, x.n_shingles) * PERCENT))
             near = near[estimated_similarity(registers[near], own, size[near], float(x.n_shingles)) >= LEAST_ESTIMATE]
             if len(near):
-                same = members.shared(shingle_sets([x.text.encode("utf-8", "surrogatepass")])[0])[near]
+                same = members.shared(sets_of_texts([x.text])[0])[near]
                 near = near[100 * same >= PERCENT * (size[near] + x.n_shingles - same)]
                 links += [(x.set_id, ids[near[i]]) for i in np.unique(component[near], return_index=True)[1]]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")

@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=1)
@@ -30,7 +30,7 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 def span_hashes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of stretches of a byte array; equal bytes have equal hashes wherever they stand."""
-    up, down = _powers(1 << max(22, int(letters.size).bit_length()))
+    up, down = _powers(1 << max(21, int(letters.size).bit_length()))
     total = np.zeros(letters.size + 1, np.uint64)
     np.cumsum(_letters()[letters] * up[:letters.size], out=total[1:])
     return scramble((total[ends] - total[starts]) * down[starts])
@@ -69,3 +69,8 @@ def shingle_sets(texts: list[bytes], size: int = 5) -> list[np.ndarray]:
     last = at + np.repeat(np.minimum(counts, size) - 1, made)
     hashes = span_hashes(letters, starts[at], ends[last])
     return [np.unique(hashes[a:b]) for a, b in zip(edge[:-1], edge[1:], strict=True)]
+
+
+def sets_of_texts(texts: Sequence[str | None]) -> list[np.ndarray]:
+    """``shingle_sets`` of any number of texts, whose letters are hashed in runs of bounded size."""
+    return [s for _, run in chunks(texts) for s in shingle_sets(run)]
