@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from farspark.operators import screening
 from farspark.plans import file_jobs, point_jobs
 from tests.helpers import rows_of
 
@@ -37,3 +38,22 @@ def test_radius_summary_is_at_most_four_times_single_pass(spark, data_dir):
     assert core.keys() == single.keys()
     for s in core:
         assert core[s] <= 4 * single[s] + 1e-9 and single[s] <= 2 * core[s] + 1e-9
+
+
+def test_screening_covers_each_reading_of_a_usable_set_once(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "screen")
+    flagged = file_jobs.screen_incoming_points(spark, folder, out_dir=out).drop("n_neighbors")
+    accepted = spark.read.parquet(os.path.join(out, "accepted"))
+    usable = spark.read.parquet(f"{folder}/point_sets.parquet").filter("d > 0 and m >= 0")
+    readings = file_jobs.read_points(spark, folder).join(usable, "set_id", "left_semi")
+    assert rows_of(flagged.unionByName(accepted)) == rows_of(readings)
+
+
+def test_screening_ignores_other_new_readings(spark):
+    new = spark.createDataFrame([(1, 1.0, 2, 0.0, 0.0), (1, 1.0, 2, 0.0, 0.0), (1, 1.0, 2, 5.0, 5.0), (1, 1.0, 2, 9.0, 0.0),
+                                 (2, 1.0, 1, 1e300, 0.0), (2, 1.0, 0, 3.0, 3.0)], "set_id int, d double, m int, x double, y double")
+    old = spark.createDataFrame([(1, 1.0, 2, 5.0, 6.0), (1, 1.0, 2, 5.0, 4.0), (1, 1.0, 2, 9.0, 1.0), (1, 1.0, 2, 9.0, 1.5)],
+                                new.schema)
+    assert rows_of(screening.sparse_readings(new, old, ["set_id"])) == [
+        (1, 0.0, 0.0, 1), (1, 9.0, 0.0, 2), (2, 1e300, 0.0, 1)]
