@@ -93,9 +93,11 @@ def reservoir_frequent(sample: DataFrame) -> DataFrame:
     return sample.select("stream_id", "item").distinct()
 
 
-def sticky_sample(pre: DataFrame, catalog: DataFrame, n: int, seed: int = 42) -> DataFrame:
+def sticky_sample(pre: DataFrame, catalog: DataFrame, n: int | str, seed: int = 42) -> DataFrame:
     """Sticky sampling with the known length n: ``stream_id, item, est_cnt``.
 
+    ``n`` is a number, or the column of ``catalog`` that holds each stream's own.
+
     Walking positions in order, an untracked item is admitted at each occurrence with
     probability p = min(1, r/n), r = ln(1/(phi*delta))/epsilon; once admitted, every
     later occurrence counts.  Since draws are fixed per position, the admitting
@@ -103,8 +105,9 @@ def sticky_sample(pre: DataFrame, catalog: DataFrame, n: int, seed: int = 42) ->
     occurrences from there on: one aggregate finds the admissions (about r per stream),
     a second counts from them, and no stream or item is ever ordered in one task.
     """
+    length = F.col(n) if isinstance(n, str) else F.lit(n)
     par = usable_streams(catalog).select(
-        "stream_id", F.least(F.lit(1.0), P.sticky_r() / F.lit(float(n))).alias("_p"))
+        "stream_id", F.least(F.lit(1.0), P.sticky_r() / length.cast("double")).alias("_p"))
     drawn = pre.join(par, KEY).withColumn("_u", uniform(f"sticky:{seed}", "stream_id", "offset"))
     admitted = (drawn.groupBy("stream_id", "item")
                 .agg(F.min(F.when(F.col("_u") < F.col("_p"), F.col("seq"))).alias("_adm"))

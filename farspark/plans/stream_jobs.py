@@ -24,6 +24,7 @@ from farspark.sources.items import (events_of_first_items, item_events, item_lin
                                     out_of_order_events as _out_of_order, positioned_items,
                                     redelivered_events as _redelivered, stream_catalog,
                                     stream_ingest_stats as _ingest)
+from farspark.sources.tables import read_table
 from farspark.streaming.item_stream import (EVENT_SCHEMA, event_stream, land_items, land_lines, latest_epoch,
                                           previous_epoch, run_prefix, socket_lines)
 
@@ -88,7 +89,7 @@ def sticky_frequent_items(spark: SparkSession, path: str, n: int = DEFAULT_N,
 class _Results:
     """All frequent-items results over one prefix, sharing its tables."""
 
-    def __init__(self, pre: DataFrame, cat: DataFrame, n: int, seed: int):
+    def __init__(self, pre: DataFrame, cat: DataFrame, n: int | str, seed: int):
         self.pre, self.cat = pre, cat
         self.hist = FQ.histogram(pre)
         self.lengths = FQ.stream_lengths(pre)
@@ -317,3 +318,21 @@ def frequent_items_from_socket(spark: SparkSession, host: str, port: int, catalo
                                n: int = DEFAULT_N, seed: int = DEFAULT_SEED) -> DataFrame:
     """The frequent-items job reading item lines live from ``host:port`` until n arrive."""
     return frequent_items_from_lines(spark, socket_lines(spark, host, port), catalog, n, seed)
+
+
+def frequent_items_of_sessions(spark: SparkSession, path: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The frequent-items job over recorded socket sessions, each with its own run's arguments.
+
+    A session's lines are replayed in the order in which they arrived, up to its first n
+    items; a session that closed earlier counts with what it received.  Sessions with n
+    below 1 or an unusable phi, epsilon or delta are left out.  One row per session, method
+    and reported item, which says whether the item is truly frequent.
+    """
+    runs = read_table(spark, path, "socket_sessions").filter("n >= 1").select(
+        F.col("session_id").alias("stream_id"), "n", "phi", "epsilon", "delta")
+    lines = read_table(spark, path, "socket_lines").select(
+        F.col("session_id").alias("stream_id"), F.col("line_id").alias("offset"), F.col("text").alias("payload"))
+    known = item_lines(lines.join(FQ.usable_streams(runs), "stream_id", "left_semi"))
+    pre = (positioned_items(known).join(runs.select("stream_id", "n"), "stream_id")
+           .filter(F.col("seq") <= F.col("n")).drop("n"))
+    return _Results(stored(pre, "session-items"), runs, "n", seed).report().withColumnRenamed("stream_id", "session_id")
