@@ -5,8 +5,10 @@ documents share leads each later one to the first document that holds it, rare l
 common ones alike, so the number of pairs never exceeds the number of shared lines.  Each
 pair is aligned by patience diff: lines that occur once on either side are matched in
 order, matches grow in both directions, and the gaps between them are aligned in the same
-way.  Aligned blocks of ten words or more are deleted from the later document.  The first
-holder of a line keeps it, so no line vanishes from the corpus.
+way.  Blocks of ten words or more that the alignment leaves, because they stand repeatedly
+or in another order, are looked up in the whole earlier document.  All these blocks are
+deleted from the later document.  The first holder of a line keeps it, so no line vanishes
+from the corpus.
 
 Documents are ordered by id, null first, then by content.  Null texts stay null; a
 text of which all is deleted becomes empty.  Repeated rows count as one document and share
@@ -70,17 +72,45 @@ def patience_diff(a: Sequence, b: Sequence) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+def shortest_runs(weight: Sequence[int], least: int) -> set[tuple[int, int]]:
+    """Stretches (from, to) that reach ``least`` words and lose them without their first or without their last line.
+
+    Every line with words that lies in a stretch of ``least`` words or more lies in one of these within it.
+    """
+    def ending(weight: Sequence[int]) -> Iterator[tuple[int, int]]:
+        start = total = 0
+        for end, own in enumerate(weight):
+            total += own
+            while start < end and total - weight[start] >= least:
+                total -= weight[start]
+                start += 1
+            if own and total >= least:
+                yield start, end + 1
+
+    n = len(weight)
+    return {*ending(weight), *((n - b, n - a) for a, b in ending(weight[::-1]))}
+
+
 def common_blocks(later: Sequence, earlier: Sequence, weight: Sequence[int], least: int) -> list[int]:
-    """Places in ``later`` of aligned blocks with ``least`` words or more."""
-    found, block, after = [], [], None
+    """Places in ``later`` of all blocks with ``least`` words or more that ``earlier`` has too.
+
+    An alignment keeps the order and takes each line once.  Blocks that stand repeatedly or
+    in another order are found among what it leaves, by their shortest runs.
+    """
+    found, block, after = set(), [], None
     for i, j in [*patience_diff(later, earlier), (-1, -1)]:
         if (i, j) != after:
             if sum(weight[k] for k in block) >= least:
-                found += block
+                found.update(block)
             block = []
         block.append(i)
         after = (i + 1, j + 1)
-    return found
+    left = [(a, b) for a, b in shortest_runs(weight, least) if not found.issuperset(range(a, b))]
+    if left:
+        known = dict(zip(later, weight, strict=True))
+        held = {tuple(earlier[a:b]) for a, b in shortest_runs([known.get(x, least) for x in earlier], least)}
+        found.update(k for a, b in left if tuple(later[a:b]) in held for k in range(a, b))
+    return sorted(found)
 
 
 def _align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

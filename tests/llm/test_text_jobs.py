@@ -110,6 +110,17 @@ def test_patience_diff_aligns_moved_and_changed_lines():
     assert line_dedup.common_blocks(a, b, [4] * 8, 10) == [0, 1, 2, 5, 6, 7]
 
 
+@pytest.mark.parametrize(("later", "earlier", "places"), [
+    ("xPQyPQz", "aPQb", [1, 2, 4, 5]),
+    ("xPQy", "aPQbPQc", [1, 2]),
+    ("PQxRSyTU", "TUaRSbPQ", [0, 1, 3, 4, 6, 7]),
+    ("PQR", "PQaQR", [0, 1, 2]),
+    ("xPyQz", "aPQb", []),
+])
+def test_blocks_are_found_however_often_and_in_any_order(later, earlier, places):
+    assert line_dedup.common_blocks(later, earlier, [6] * len(later), 10) == places
+
+
 def test_copied_passages_leave_later_documents_only(spark):
     passage = "\n".join(f"line {i} of a passage with some words" for i in range(6))
     texts = [(3, "own end\n" + passage), (1, passage + "\nfirst"), (2, "short\nother"), (4, "short\nlast"), (5, None), (3, "own end\n" + passage)]
