@@ -1,8 +1,9 @@
 """Removal of passages that an earlier document has too, line by line.
 
-Lines are known by their hash, without outer white space.  A line that two or more
-documents share leads each later one to the first document that holds it, rare lines and
-common ones alike, so the number of pairs never exceeds the number of shared lines.  Each
+Lines are known by their hash, without outer white space.  Neighbouring lines that just
+reach ten words form a run.  A run that two or more documents share leads each later one to
+the first document that holds it, rare runs and common ones alike, so every shared passage
+is covered by such pairs, and their number never exceeds the number of shared runs.  Each
 pair is aligned by patience diff: lines that occur once on either side are matched in
 order, matches grow in both directions, and the gaps between them are aligned in the same
 way.  Blocks of ten words or more that the alignment leaves, because they stand repeatedly
@@ -22,7 +23,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farspark.llm.text import words
@@ -113,6 +114,15 @@ def common_blocks(later: Sequence, earlier: Sequence, weight: Sequence[int], lea
     return sorted(found)
 
 
+def run_hashes(lines: str, weights: str, least: int) -> Column:
+    """Distinct hashes of the shortest runs of ``least`` words in an array of line hashes."""
+    def places(weights: pd.Series) -> pd.Series:
+        return weights.map(lambda w: [[a + 1, b - a] for a, b in shortest_runs(w.tolist(), least)])
+
+    found = F.pandas_udf(places, "array<array<int>>")(weights)
+    return F.array_distinct(F.transform(found, lambda x: F.xxhash64(F.slice(lines, x[0], x[1]))))
+
+
 def _align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         blocks = [common_blocks(x.tolist(), y.tolist(), w.tolist(), int(n)) for x, y, w, n in
@@ -131,12 +141,12 @@ def delete_copied_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text
                 F.transform(lines, lambda x: F.size(words(x))).alias("weights")).write.parquet(f"{folder}/lines")
     rows = spark.read.parquet(f"{folder}/lines")
 
-    held = rows.select("doc", "key", F.explode(F.arrays_zip("lines", "weights")).alias("x")).filter("x.weights > 0")
+    rows.select("doc", "key", F.explode(run_hashes("lines", "weights", least)).alias("run")).write.parquet(f"{folder}/runs")
+    held = spark.read.parquet(f"{folder}/runs")
     place = F.struct("key", "doc")
-    first = (held.groupBy(F.col("x.lines").alias("line")).agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .filter("first.doc <> last.doc").select("line", F.col("first.doc").alias("earlier")))
-    pairs = (held.select("doc", F.col("x.lines").alias("line")).join(first, "line").filter("doc <> earlier")
-             .select("doc", "earlier").distinct())
+    first = (held.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+             .filter("first.doc <> last.doc").select("run", F.col("first.doc").alias("earlier")))
+    pairs = held.select("doc", "run").join(first, "run").filter("doc <> earlier").select("doc", "earlier").distinct()
     later = rows.dropDuplicates(["doc"]).select("doc", F.col("lines").alias("later_lines"), "weights")
     earlier = rows.dropDuplicates(["doc"]).select(F.col("doc").alias("earlier"), F.col("key").alias("source"),
                                                   F.col("lines").alias("earlier_lines"))

@@ -129,6 +129,13 @@ def test_copied_passages_leave_later_documents_only(spark):
     assert {(r.doc_id, r.text) for r in done if not r.n_deleted} == {x for x in texts if x[0] != 3}
 
 
+def test_passages_of_lines_known_from_elsewhere_are_found(spark):
+    one, two = "a line of nine words that is in one", "and five words in two"
+    texts = [(1, one + "\nfirst"), (2, two + "\nsecond"), (3, f"third\n{one}\n{two}"), (4, f"{one}\n{two}\nfourth"), (5, f"{two}\n{one}")]
+    done = line_dedup.delete_copied_blocks(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text, *r.copied_from) for r in done if r.n_deleted} == {(4, "fourth", 3)}
+
+
 def test_ledger_scans_only_new_pairs(spark):
     # Made-up credentials.
     rows = [(1, "x token = 'abcdef123' y"), (2, "x token = 'abcdef123' y"), (3, "AKIA" + "Z" * 16), (4, None), (None, "Password:abc")]
