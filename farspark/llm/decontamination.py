@@ -5,7 +5,8 @@ window is ``size`` consecutive words of a benchmark item; an item with fewer wor
 window.  The search runs in these steps:
 
 1. Store the index: the place of every training word that any test item has.
-2. For each window, take its two rarest terms by their number of postings.
+2. For each window, take its two rarest terms by their number of postings; for near
+   matches, also the three rarest of the item.
 3. Move their postings back by the term's place in the item.  Both terms of a window that
    occurs agree on where the item would begin; this intersection leaves few alignments.
 4. Compare the whole item with the index along each alignment.  Every run of matching
@@ -54,20 +55,26 @@ def build_index(docs: DataFrame, tests: DataFrame, path: str, key: str = "doc_id
     return docs.sparkSession.read.parquet(path)
 
 
-def rarest_terms(index: DataFrame, tests: DataFrame, size: int, how_many: int = 2) -> DataFrame:
-    """Places in each item that hold one of the rarest terms of some window."""
+def rarest_terms(index: DataFrame, tests: DataFrame, size: int, how_many: int = 2, least: int = NEAR_TERMS) -> DataFrame:
+    """Places in each item that hold one of the rarest terms of some window (``exact``) or of the item.
+
+    For the item, those are the ``least`` rarest terms that the texts have, since a changed
+    copy can lack any other.
+    """
     found = index.groupBy("term").agg(F.count("*").alias("postings"))
     starts = F.explode(F.sequence(F.greatest(F.col("at") - size + 1, F.lit(0)),
                                   F.least(F.col("at"), F.greatest(F.col("n") - size, F.lit(0)))))
-    rarest = Window.partitionBy("item", "window").orderBy(F.coalesce("postings", F.lit(0)), "at")
-    return (tests.join(found, "term", "left").withColumn("window", starts)
-            .withColumn("rank", F.row_number().over(rarest)).filter(F.col("rank") <= how_many)
-            .select("item", "item_id", "n", "at", "term").distinct())
+    in_item = F.dense_rank().over(Window.partitionBy("item").orderBy(F.col("postings").asc_nulls_last(), "term"))
+    in_window = F.row_number().over(Window.partitionBy("item", "window").orderBy(F.coalesce("postings", F.lit(0)), "at"))
+    return (tests.join(found, "term", "left").withColumn("in_item", in_item)
+            .withColumn("window", starts).withColumn("exact", in_window <= how_many)
+            .filter(F.col("exact") | (F.col("in_item") <= least))
+            .groupBy("item", "item_id", "n", "at", "term").agg(F.max("exact").alias("exact")))
 
 
 def exact_matches(index: DataFrame, tests: DataFrame, anchors: DataFrame, size: int = WINDOW) -> DataFrame:
     """Runs of words (doc, item_id, start, length) that cover one or more whole windows."""
-    aligned = (index.join(anchors, "term").withColumn("shift", F.col("pos") - F.col("at"))
+    aligned = (index.join(anchors.filter("exact"), "term").withColumn("shift", F.col("pos") - F.col("at"))
                .groupBy("doc", "item", "shift", "n").agg(F.count("*").alias("agree"))
                .filter(F.col("agree") >= F.least(F.col("n"), F.lit(2))))
     expected = (aligned.select("doc", "item", "shift").join(tests, "item")
@@ -83,14 +90,17 @@ def exact_matches(index: DataFrame, tests: DataFrame, anchors: DataFrame, size:
 def near_matches(index: DataFrame, anchors: DataFrame, slack: int = NEAR_WORDS, least: int = NEAR_TERMS) -> DataFrame:
     """Pairs (doc, item_id) where ``least`` rare terms of an item lie in place give or take ``slack`` words.
 
+    An item of fewer words needs all of them.  A word of the text stands for one word of the item only.
     Alignments are grouped in two overlapping grids of width 2 * ``slack``, so terms whose
     alignments differ by up to ``slack`` always share a cell.
     """
     shift = F.col("pos") - F.col("at")
     cells = F.array(F.floor(shift / (2 * slack)) * 2, F.floor((shift + slack) / (2 * slack)) * 2 + 1)
-    return (index.join(anchors, "term").select("doc", "item", "item_id", "at", F.explode(cells).alias("cell"))
-            .groupBy("doc", "item", "item_id", "cell").agg(F.count_distinct("at").alias("terms"))
-            .filter(F.col("terms") >= least).select("doc", "item_id").distinct())
+    return (index.join(anchors, "term")
+            .select("doc", "item", "item_id", "n", "at", "pos", F.explode(cells).alias("cell"))
+            .groupBy("doc", "item", "item_id", "n", "cell")
+            .agg(F.least(F.count_distinct("at"), F.count_distinct("pos")).alias("terms"))
+            .filter(F.col("terms") >= F.least(F.col("n"), F.lit(least))).select("doc", "item_id").distinct())
 
 
 def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",

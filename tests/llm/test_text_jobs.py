@@ -79,6 +79,19 @@ def test_near_matches_allow_inserted_words(spark):
     assert found.n_hit is None and found.n_near == 1
 
 
+@pytest.mark.parametrize(("item", "text", "near"), [
+    ("t0 t1 t2 t3 t4 t5", "t0 t1 new t2 t3 t4 more t5", 1),
+    ("t0 t1 t2 t3 t4 t5 unseen absent", "t0 t1 t2 t3 t4 t5", 1),
+    ("t0 t1", "t0 new t1", 1),
+    ("t0 t1", "t0 new", 0),
+    ("t0 t0 t0 t1", "t0 t1", 0),
+])
+def test_short_items_have_near_matches(spark, item, text, near):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = decontamination.contamination(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.n_hit, r.n_near) for r in found] == [(None, 1)] * near
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
