@@ -29,7 +29,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of a mixture of 90 % of the tokens at the target language weights, none repeated."""
+    """Documents of a mixture of 90 % of the tokens, none repeated.
+
+    Keeping the clean documents comes before the language weights: a language with too few
+    tokens for its weight is taken whole, and the others fill the budget.
+    """
     mixed = mixing.mix(docs, mixing.document_tree(), {"lang": mixing.LANGUAGE_WEIGHTS}, share=0.9, max_epochs=1.0)
     return mixed.select(docs.columns)
 
