@@ -7,9 +7,10 @@ up each control byte in a table of the sixteen bytes that four numbers could fil
 the data bytes where the table says, for a whole block at once.
 
 A folder holds ``vocabulary`` (the ids from the most frequent on, as little-endian unsigned
-32-bit numbers) and files of blocks.  A block has the number of its documents, of their ids
-and of data bytes (64 bits each), then for each document its key (64 bits), whether the key
-is null (a byte) and its number of ids (64 bits), then control bytes and data bytes.
+32-bit numbers) and files of blocks.  A block has the number of its documents, of control
+bytes and of data bytes (64 bits each), then for each document its key (64 bits), whether the key
+is null (a byte) and its number of ids (64 bits), then control bytes and data bytes.  Each
+document begins with a control byte of its own; zeros fill its last four numbers.
 
 Documents lie in ascending order of their keys, null first; rows with equal keys stand side
 by side in any order.  Null and empty texts have the end id only.  An empty table makes no
@@ -42,7 +43,7 @@ from farspark.session import job_dir
 TOKENIZER = "word_bpe_49k.json"
 BLOCK_IDS = 1 << 20
 FILE_BYTES = 64 << 20
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 _HEAD = "<QQQ"
 _FILES = "part int, number int, path string, documents long, ids long"
 
@@ -50,20 +51,28 @@ _FILES = "part int, number int, path string, documents long, ids long"
 KEPT_BYTES = (np.arange(4) <= (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)[:, :, None]).reshape(256, 16)
 
 
-def pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Control bytes and data bytes of unsigned 32-bit numbers, filled up with zeros to a multiple of four."""
-    full = np.zeros(-(-len(numbers) // 4) * 4, "<u4")
-    full[:len(numbers)] = numbers
+def pack(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Control bytes and data bytes of documents with so many numbers each, and where those of each document end."""
+    quads = -(-counts // 4)
+    full = np.zeros(4 * quads.sum(), "<u4")
+    full[_used(counts)] = numbers
     more = (full > 0xFF).astype(np.uint8) + (full > 0xFFFF) + (full > 0xFFFFFF)
     control = np.bitwise_or.reduce(more.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8), axis=1).astype(np.uint8)
-    return control, full.view(np.uint8).reshape(-1, 16)[KEPT_BYTES[control]]
+    size = np.cumsum(np.concatenate([[0], KEPT_BYTES.sum(axis=1)[control]]))
+    return control, full.view(np.uint8).reshape(-1, 16)[KEPT_BYTES[control]], np.cumsum(quads), size[np.cumsum(quads)]
 
 
-def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
-    """The first ``count`` numbers that ``pack`` wrote."""
+def unpack(control: np.ndarray, data: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers that ``pack`` was given."""
     full = np.zeros((len(control), 16), np.uint8)
     full[KEPT_BYTES[control]] = data
-    return full.reshape(-1).view("<u4")[:count]
+    return full.reshape(-1).view("<u4")[_used(counts)]
+
+
+def _used(counts: np.ndarray) -> np.ndarray:
+    """Where numbers stand when those of each document are filled up to a multiple of four."""
+    filled = -(-counts // 4) * 4
+    return np.arange(counts.sum()) + np.repeat(np.cumsum(filled - counts) - (filled - counts), counts)
 
 
 class WordEncoder:
@@ -157,18 +166,29 @@ def write_token_files(tokens: DataFrame, folder: str) -> TokenFiles:
     with store.open_output_stream(f"{root}/vocabulary", compression=None) as out:
         out.write(vocabulary.tobytes())
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = batch["ids"].value_lengths().to_numpy()
+            packed = pack(number_of[batch["ids"].flatten().to_numpy()], counts.astype(np.int64))
+            control, data = (pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)),
+                                                                             pa.py_buffer(np.ascontiguousarray(content))])
+                             for content, ends in zip(packed[:2], packed[2:], strict=True))
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(counts.astype(np.int64)), control, data],
+                                             ["key", "count", "control", "data"])
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, base = fs.FileSystem.from_uri(folder)
         part, number, out, made = TaskContext.get().partitionId(), 0, None, None
-        for keys, counts, ids in _blocks(batches):
+        for block in _blocks(batches):
             if out is None:
                 made = {"part": part, "number": number, "path": f"{base}/{uuid.uuid4().hex}.ids", "documents": 0, "ids": 0}
                 out = target.open_output_stream(made["path"], compression=None)
-            control, data = pack(number_of[ids])
-            for piece in (struct.pack(_HEAD, len(keys), len(ids), len(data)), keys.fill_null(0).to_numpy().tobytes(),
-                          keys.is_null().to_numpy(zero_copy_only=False).tobytes(), counts.astype("<i8").tobytes(), control, data):
+            keys, counts = block["key"], block["count"].to_numpy()
+            control, data = (b"".join(block[c].to_pylist()) for c in ("control", "data"))
+            for piece in (struct.pack(_HEAD, len(keys), len(control), len(data)), keys.fill_null(0).to_numpy().tobytes(),
+                          keys.is_null().to_numpy(zero_copy_only=False).tobytes(), counts.tobytes(), control, data):
                 out.write(piece)
-            made |= {"documents": made["documents"] + len(keys), "ids": made["ids"] + len(ids)}
+            made |= {"documents": made["documents"] + len(keys), "ids": made["ids"] + int(counts.sum())}
             if out.tell() >= FILE_BYTES:
                 out.close()
                 yield _listed(made)
@@ -178,7 +198,8 @@ def write_token_files(tokens: DataFrame, folder: str) -> TokenFiles:
             yield _listed(made)
 
     # The row number keeps a key that many rows share from filling one part.
-    placed = tokens.withColumn("row", F.monotonically_increasing_id())
+    packed = tokens.mapInArrow(encode, "key long, count long, control binary, data binary")
+    placed = packed.withColumn("row", F.monotonically_increasing_id())
     ordered = placed.repartitionByRange("key", "row").sortWithinPartitions("key", "row").drop("row")
     return TokenFiles(folder, stored(ordered.mapInArrow(write, _FILES), "token-files"))
 
@@ -188,29 +209,27 @@ def _listed(made: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([made], schema=pa.schema(kinds))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Keys, numbers of ids and ids of whole documents, about ``BLOCK_IDS`` ids at a time."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole documents with about ``BLOCK_IDS`` ids at a time."""
     for batch in batches:
-        ends = batch["ids"].offsets.to_numpy()
+        ends = np.cumsum(np.append(0, batch["count"].to_numpy()))
         first = 0
         while first < len(batch):
             last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_IDS, "right")) - 1)
-            ids = batch["ids"].slice(first, last - first).flatten().to_numpy()
-            yield batch["key"].slice(first, last - first), np.diff(ends[first:last + 1]), ids
+            yield batch.slice(first, last - first)
             first = last
 
 
 def read_blocks(stream, vocabulary: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Keys, numbers of ids and ids of the blocks of an open file."""
     while head := stream.read(struct.calcsize(_HEAD)):
-        documents, count, size = struct.unpack(_HEAD, head)
-        quads = -(-count // 4)
+        documents, quads, size = struct.unpack(_HEAD, head)
         body = np.frombuffer(stream.read(17 * documents + quads + size), np.uint8)
         if len(body) < 17 * documents + quads + size:
             raise ValueError("a block is cut off")
         keys, null, counts, control, data = np.split(body, np.cumsum([8 * documents, documents, 8 * documents, quads]))
-        yield (pa.array(keys.view("<i8"), mask=null.view(bool)), np.frombuffer(counts.tobytes(), "<i8"),
-               vocabulary[unpack(control, data, count)])
+        counts = np.frombuffer(counts.tobytes(), "<i8")
+        yield pa.array(keys.view("<i8"), mask=null.view(bool)), counts, vocabulary[unpack(control, data, counts)]
 
 
 def read_token_files(source: TokenFiles) -> DataFrame:

@@ -54,11 +54,13 @@ def test_empty_table_makes_no_files(spark, tokenizer):
 
 def test_numbers_of_every_length_survive_packing():
     rng = np.random.default_rng(3)
-    for count in (0, 1, 3, 4, 1001):
+    for counts in ([0], [1], [3, 4, 0, 1001], [8, 8]):
+        count = sum(counts)
         numbers = (rng.integers(0, 2**32, count, dtype=np.uint64) >> rng.integers(0, 32, count, dtype=np.uint64)).astype("<u4")
-        control, data = token_files.pack(numbers)
-        assert len(data) == sum(max(1, -(-int(x).bit_length() // 8)) for x in numbers) + -count % 4
-        assert (token_files.unpack(control, data, count) == numbers).all()
+        control, data, control_ends, data_ends = token_files.pack(numbers, np.array(counts))
+        assert len(data) == sum(max(1, -(-int(x).bit_length() // 8)) for x in numbers) + sum(-c % 4 for c in counts)
+        assert (control_ends[-1], data_ends[-1]) == (len(control), len(data))
+        assert (token_files.unpack(control, data, np.array(counts)) == numbers).all()
 
 
 def test_long_texts_and_many_words_are_encoded_piece_by_piece(spark, tokenizer, monkeypatch):
