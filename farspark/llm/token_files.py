@@ -23,7 +23,7 @@ from __future__ import annotations
 import os
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import repeat
@@ -43,7 +43,7 @@ from farspark.session import job_dir
 TOKENIZER = "word_bpe_49k.json"
 BLOCK_IDS = 1 << 20
 FILE_BYTES = 64 << 20
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 _HEAD = "<QQQ"
 _FILES = "part int, number int, path string, documents long, ids long"
 
@@ -95,7 +95,8 @@ class WordEncoder:
         """Encode new words, a hundred at a time; offsets tell which ids belong to which word."""
         runs = [b" ".join(words[i:i + 100]).decode() for i in range(0, len(words), 100)]
         sizes, ids = [self.sizes], [self.ids]
-        for run, found in zip(runs, self.tokenizer.encode_batch(runs, add_special_tokens=False), strict=True):
+        for run in runs:
+            found = self.tokenizer.encode(run, add_special_tokens=False)
             gaps = np.flatnonzero(np.frombuffer(run.encode("utf-32-le"), "<u4") == 32)
             owner = np.searchsorted(gaps, [begin for begin, _ in found.offsets])
             sizes.append(np.bincount(owner, minlength=len(gaps) + 1))
@@ -167,7 +168,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> TokenFiles:
         out.write(vocabulary.tobytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _blocks(batches, lambda b: b["ids"].value_lengths()):
             counts = batch["ids"].value_lengths().to_numpy()
             packed = pack(number_of[batch["ids"].flatten().to_numpy()], counts.astype(np.int64))
             control, data = (pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)),
@@ -179,7 +180,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> TokenFiles:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, base = fs.FileSystem.from_uri(folder)
         part, number, out, made = TaskContext.get().partitionId(), 0, None, None
-        for block in _blocks(batches):
+        for block in _blocks(batches, lambda b: b["count"]):
             if out is None:
                 made = {"part": part, "number": number, "path": f"{base}/{uuid.uuid4().hex}.ids", "documents": 0, "ids": 0}
                 out = target.open_output_stream(made["path"], compression=None)
@@ -209,10 +210,10 @@ def _listed(made: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([made], schema=pa.schema(kinds))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whole documents with about ``BLOCK_IDS`` ids at a time."""
+def _blocks(batches: Iterator[pa.RecordBatch], counts: Callable[[pa.RecordBatch], pa.Array]) -> Iterator[pa.RecordBatch]:
+    """Whole documents with about ``BLOCK_IDS`` ids at a time; ``counts`` tells how many each one has."""
     for batch in batches:
-        ends = np.cumsum(np.append(0, batch["count"].to_numpy()))
+        ends = np.cumsum(np.append(0, counts(batch).to_numpy()))
         first = 0
         while first < len(batch):
             last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_IDS, "right")) - 1)
