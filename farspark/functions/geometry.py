@@ -44,9 +44,23 @@ def cell_side(d) -> Column:
     return col(d) / (F.lit(2.0) * F.sqrt(F.lit(2.0)))
 
 
+#: Cells are numbered below this; there, distinct coordinates lie farther apart than D.
+LAST_CELL = 2**61
+
+
 def cell_index(v, side) -> Column:
-    """floor(v / side) as bigint; rounds toward negative infinity, so -0.1 is in cell -1."""
-    return F.floor(col(v) / col(side)).cast("bigint")
+    """floor(v / side) as bigint; rounds toward negative infinity, so -0.1 is in cell -1.
+
+    A coordinate too far out for that, as a sensor's default of 3.4e38, has a cell of its
+    own: a number from its hash, at or above 2**62, without neighbouring cells.
+    """
+    at = col(v) / col(side)
+    own = F.lit(2**62) + F.shiftrightunsigned(F.xxhash64(col(v)), 2)
+    return F.when(F.abs(at) < LAST_CELL, F.floor(at).cast("bigint")).otherwise(own)
+
+
+def has_neighbour_cells(index) -> Column:
+    return col(index) < 2**62
 
 
 def zero_normalized(c) -> Column:

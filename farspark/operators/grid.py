@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farspark.functions.geometry import cell_index, cell_side
+from farspark.functions.geometry import cell_index, cell_side, has_neighbour_cells
 
 SURE, UNCERTAIN, INLIER = "sure", "uncertain", "inlier"
 
@@ -26,6 +26,12 @@ def _offsets(reach: int):
                      for a in range(-reach, reach + 1) for b in range(-reach, reach + 1)])
 
 
+def with_steps(cells: DataFrame, reach: int) -> DataFrame:
+    """Each cell once for every step (_a, _b) to a cell at most ``reach`` away."""
+    return (cells.select("*", F.inline(_offsets(reach)))
+            .filter(has_neighbour_cells("i") | (F.col("_a") == 0)).filter(has_neighbour_cells("j") | (F.col("_b") == 0)))
+
+
 def assign_cells(points: DataFrame, d: str = "d") -> DataFrame:
     """Add the cell ``i, j`` of each point for its row's distance column ``d``."""
     side = cell_side(d)
@@ -43,7 +49,7 @@ def neighborhood_counts(cells: DataFrame, keys, carry=()) -> DataFrame:
 
     Both include the cell itself; absent cells count 0.
     """
-    spread = (cells.select(*keys, *carry, "i", "j", "size", F.inline(_offsets(3)))
+    spread = (with_steps(cells.select(*keys, *carry, "i", "j", "size"), 3)
               .select(*keys, *carry,
                       (F.col("i") + F.col("_a")).alias("i"),
                       (F.col("j") + F.col("_b")).alias("j"),

@@ -34,15 +34,11 @@ from pyspark.sql import functions as F
 from farspark.functions.geometry import (box_max_sq, box_min_sq, boxes_max_sq, boxes_min_sq,
                                          cell_index, cell_side, sq_dist)
 from farspark.operators.common import stored
+from farspark.operators.grid import with_steps
 
 _BOX = ["minx", "maxx", "miny", "maxy"]
 
 
-def _offsets7():
-    return F.array(*[F.struct(F.lit(a).alias("_a"), F.lit(b).alias("_b"))
-                     for a in range(-3, 4) for b in range(-3, 4)])
-
-
 @dataclass
 class NeighborCounts:
     """Intermediate tables of one neighbour count, reused by several queries.
@@ -83,7 +79,7 @@ def count_neighbors(points: DataFrame, keys, d: str = "d", m: str | None = None)
         F.min("y").alias("miny"), F.max("y").alias("maxy"))
 
     # Cell pairs within the 7x7 block, classified by their bounding boxes.
-    src = (cells.select(*keys, *params, "i", "j", *_BOX, F.inline(_offsets7()))
+    src = (with_steps(cells.select(*keys, *params, "i", "j", *_BOX), 3)
            .withColumns({"ti": F.col("i") + F.col("_a"), "tj": F.col("j") + F.col("_b")})
            .drop("_a", "_b"))
     tgt = cells.select(*keys, F.col("i").alias("ti"), F.col("j").alias("tj"),
