@@ -36,7 +36,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 FIELDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
 
 
-def record_urn(page_id: int | None) -> str:
+def record_urn(page_id: int | str | None) -> str:
     """A record id that carries the page id; null has the one above all 64-bit numbers."""
     return f"<urn:uuid:{uuid.UUID(int=1 << 64 if pd.isna(page_id) else int(page_id) % (1 << 64))}>"
 
@@ -50,7 +50,7 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def build_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, revisit: bool) -> bytes:
+def build_record(page_id: int | str | None, url: str | None, payload: bytes, refers_to: int | str | None, revisit: bool) -> bytes:
     """A response record, or a revisit record, which has the HTTP header and no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if revisit else http + payload
@@ -63,7 +63,10 @@ def build_record(page_id: int | None, url: str | None, payload: bytes, refers_to
 
 
 def parse_record(record: bytes) -> dict:
-    """The fields of one record; a ValueError tells what is wrong with it."""
+    """The fields of one record; a ValueError tells what is wrong with it.
+
+    Records other than responses and revisits, such as ``warcinfo``, have their whole block as payload and no page.
+    """
     head, found, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8", "surrogatepass").split("\r\n")
     fields = {name.lower(): value for name, _, value in (x.partition(": ") for x in lines)}
@@ -72,13 +75,15 @@ def parse_record(record: bytes) -> dict:
         raise ValueError(f"not a WARC record header ({version[:20]!r}, missing {sorted(missing)})")
     if len(rest) != int(fields["content-length"]) + 4 or rest[-4:] != b"\r\n\r\n":
         raise ValueError(f"content length {fields['content-length']}, but the block has {len(rest) - 4} bytes")
-    http, _, payload = rest[:-4].partition(b"\r\n\r\n")
-    length = next(int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-    revisit, named = fields["warc-type"] == "revisit", fields["warc-payload-digest"].removeprefix("sha1:")
-    if not revisit and (len(payload) != length or digest(payload) != named):
+    kind, block = fields["warc-type"], rest[:-4]
+    revisit, plain = kind == "revisit", kind not in ("response", "revisit")
+    http, _, payload = (b"", b"", block) if plain else block.partition(b"\r\n\r\n")
+    length = next((int(x.split(b":")[1]) for x in http.split(b"\r\n") if x.lower().startswith(b"content-length:")), len(payload))
+    named = fields.get("warc-payload-digest", "").removeprefix("sha1:") or digest(payload)
+    if not revisit and (len(payload) != length or (not plain and digest(payload) != named)):
         raise ValueError("the payload does not match its length or digest")
-    return {"page_id": page_of(fields["warc-record-id"]), "payload_bytes": length, "payload_digest": named,
-            "record_type": fields["warc-type"], "refers_to": page_of(fields["warc-refers-to"]) if revisit else None,
+    return {"page_id": None if plain else page_of(fields["warc-record-id"]), "payload_bytes": length, "payload_digest": named,
+            "record_type": kind, "refers_to": page_of(fields["warc-refers-to"]) if revisit else None,
             "url": fields.get("warc-target-uri"), "payload": None if revisit else payload}
 
 
@@ -148,7 +153,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
         if frames:
             yield flush(frames)
 
-    (hashed.join(first, "hash", "left").select("page_id", "url", "body", "refers_to")
+    # Ids travel as text: pandas would turn whole numbers beside nulls into floats.
+    (hashed.join(first, "hash", "left").select(F.col("page_id").cast("string"), "url", "body", F.col("refers_to").cast("string"))
      .mapInPandas(write, "path string, records long").write.parquet(f"{folder}/written"))
     return spark.read.parquet(f"{folder}/written")
 
@@ -175,7 +181,7 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -
 
 
 def _frame(records: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame(records).astype({"page_id": "Int64", "refers_to": "Int64"})
+    return pd.DataFrame(records, dtype=object)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
