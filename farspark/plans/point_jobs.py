@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farspark.functions import params as P
 from farspark.functions.geometry import is_finite, zero_normalized
-from farspark.operators import grid, kcenter, neighbors
+from farspark.operators import clusters, grid, kcenter, nearest, neighbors
 from farspark.operators.common import max_param, stored, top_per_group
 from farspark.operators.fft import farthest_first
 from farspark.sources.points import point_sets, typed_points, valid_points, with_params
@@ -383,3 +383,21 @@ def outliers_by_center(spark: SparkSession, path: str) -> DataFrame:
                   F.count_if(F.col("status") == "uncertain").alias("n_uncertain")))
     centers = run.centers.select("set_id", F.col("rank").cast("int").alias("center_rank"), "point_id")
     return centers.join(counts, ["set_id", "center_rank"], "left").fillna(0, ["n_points", "n_outliers", "n_sure", "n_uncertain"])
+
+
+# ---------------------------------------------------------------- choosing a distance
+
+def outlier_distances(spark: SparkSession, path: str) -> DataFrame:
+    """For each point, the threshold d from which it is no longer an outlier at its set's m.
+
+    It needs no registered d, so it can tell users which one to register.
+    """
+    pts, _ = _points(spark, path, P.m_ok(), ("m",))
+    return nearest.reach_to_neighbours(pts, KEYS)
+
+
+def density_clusters(spark: SparkSession, path: str) -> DataFrame:
+    """The cluster of each inlier: readings linked by steps of at most d, named by the smallest point_id."""
+    pts, _ = _points(spark, path, P.distance_ok() & P.m_ok(), ("d", "m"))
+    outliers = neighbors.outlier_points(pts, KEYS).select("set_id", "point_id")
+    return clusters.linked_groups(pts.join(outliers, ["set_id", "point_id"], "left_anti"), KEYS)
