@@ -8,6 +8,7 @@ import itertools
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -133,3 +134,11 @@ def test_groups_do_not_depend_on_layout(spark):
     a = {r.point_id: r.grp for r in kcenter.assign_groups(df).collect()}
     b = {r.point_id: r.grp for r in kcenter.assign_groups(df.repartition(7)).collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("rounds", [1, 2])
+def test_traversal_does_not_depend_on_when_distances_are_written(spark, rounds):
+    rows = [r[:6] + (12, 1) for r in random_sets(9, n_sets=6, max_n=400)]
+    chosen = {(r.set_id, r.rank): r.point_id for r in farthest_first(spark.createDataFrame(rows, SCHEMA), ["set_id"], rounds=rounds).centers.collect()}
+    assert chosen == {(s, i + 1): p for s in {r[0] for r in rows}
+                      for i, p in enumerate(plain_traversal([r for r in rows if r[0] == s]))}
