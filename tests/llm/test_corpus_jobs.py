@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from farspark.llm import components, mixing, near_dedup, quality_classifier, sharding, warc
+from farspark.llm import mixing, near_dedup, quality_classifier, sharding, warc
+from farspark.operators import components
 from farspark.session import job_dir
 
 
