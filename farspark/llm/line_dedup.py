@@ -26,9 +26,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farspark.llm.text import words
+from farspark.llm.text import let, words
 from farspark.session import job_dir
 
+#: White space that may surround a line.
+SPACES = " \t\r\v\f"
 LEAST_WORDS = 10
 RESULTS = ("n_lines", "n_deleted", "copied_from")
 
@@ -137,7 +139,7 @@ def delete_copied_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text
     docs = docs.drop(*RESULTS)
     row = F.xxhash64(F.lit("document"), key, text)
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
-    docs.select(row.alias("doc"), F.col(key).alias("key"), F.transform(lines, lambda x: F.xxhash64(F.trim(x))).alias("lines"),
+    docs.select(row.alias("doc"), F.col(key).alias("key"), F.transform(lines, lambda x: F.xxhash64(F.trim(x, F.lit(SPACES)))).alias("lines"),
                 F.transform(lines, lambda x: F.size(words(x))).alias("weights")).write.parquet(f"{folder}/lines")
     rows = spark.read.parquet(f"{folder}/lines")
 
@@ -157,7 +159,8 @@ def delete_copied_blocks(docs: DataFrame, key: str = "doc_id", text: str = "text
     deleted = (spark.read.parquet(f"{folder}/blocks").groupBy("doc")
                .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("_places"),
                     F.sort_array(F.collect_set("source")).alias("copied_from")).withColumnRenamed("doc", "_doc"))
-    left = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("_places", i)), "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_places")
+    left = let(lines, lambda x: F.array_join(F.transform(kept, lambda i: F.get(x, i)), "\n"))
     return (docs.withColumn("_doc", row).join(deleted, "_doc", "left").withColumns({
         "n_lines": F.size(lines).cast("long"), "n_deleted": F.coalesce(F.size("_places"), F.lit(0)).cast("long"),
         text: F.when(F.col("_places").isNull(), F.col(text)).otherwise(left)})

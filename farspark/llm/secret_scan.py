@@ -45,7 +45,7 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 BASE_RULES = (Rule("assign", ASSIGN, 2, 6), Rule("access", "AKIA[A-Z0-9]+", 0, 20), Rule("hex", "[0-9a-f]{24,}", 0, 24))
 #: Published formats: PEM private keys, JSON web tokens, prefixed tokens of code hosts and chat services.
 MORE_RULES = (Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
-              Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+              Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
               Rule("prefixed_token", r"(?:gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,})"))
 RULES = BASE_RULES + MORE_RULES
 LEDGER = "blob string, versions array<string>, findings array<struct<version:string,begin:int,end:int>>"
