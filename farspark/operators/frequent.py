@@ -12,7 +12,7 @@ seed and batch and streaming runs agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farspark.functions import params as P
@@ -93,6 +93,12 @@ def reservoir_frequent(sample: DataFrame) -> DataFrame:
     return sample.select("stream_id", "item").distinct()
 
 
+def admission_rates(catalog: DataFrame, length: Column) -> DataFrame:
+    """``stream_id, _p``: the chance p = min(1, r/n) at which each usable stream admits an item."""
+    return usable_streams(catalog).select(
+        "stream_id", F.least(F.lit(1.0), P.sticky_r() / length.cast("double")).alias("_p"))
+
+
 def sticky_sample(pre: DataFrame, catalog: DataFrame, n: int | str, seed: int = 42) -> DataFrame:
     """Sticky sampling with the known length n: ``stream_id, item, est_cnt``.
 
@@ -105,9 +111,7 @@ def sticky_sample(pre: DataFrame, catalog: DataFrame, n: int | str, seed: int =
     occurrences from there on: one aggregate finds the admissions (about r per stream),
     a second counts from them, and no stream or item is ever ordered in one task.
     """
-    length = F.col(n) if isinstance(n, str) else F.lit(n)
-    par = usable_streams(catalog).select(
-        "stream_id", F.least(F.lit(1.0), P.sticky_r() / length.cast("double")).alias("_p"))
+    par = admission_rates(catalog, F.col(n) if isinstance(n, str) else F.lit(n))
     drawn = pre.join(par, KEY).withColumn("_u", uniform(f"sticky:{seed}", "stream_id", "offset"))
     admitted = (drawn.groupBy("stream_id", "item")
                 .agg(F.min(F.when(F.col("_u") < F.col("_p"), F.col("seq"))).alias("_adm"))

@@ -25,8 +25,9 @@ from farspark.sources.items import (events_of_first_items, item_events, item_lin
                                     redelivered_events as _redelivered, stream_catalog,
                                     stream_ingest_stats as _ingest)
 from farspark.sources.tables import read_table
-from farspark.streaming.item_stream import (EVENT_SCHEMA, event_stream, land_items, land_lines, latest_epoch,
-                                          previous_epoch, run_prefix, socket_lines)
+from farspark.streaming import samples
+from farspark.streaming.item_stream import (EVENT_SCHEMA, PrefixChange, event_stream, land_items, land_lines, landed_positions,
+                                          latest_epoch, previous_epoch, read_epochs, run_prefix, socket_lines)
 
 DEFAULT_N = 5000
 DEFAULT_SEED = 42
@@ -217,43 +218,38 @@ def stream_prefix(spark: SparkSession, path: str, n: int = DEFAULT_N, files_per_
         "stream_id", "seq", "item")
 
 
-HIST_SCHEMA = "stream_id int, item bigint, cnt bigint"
+HIST_CHANGES = "stream_id int, item bigint, by bigint"
 
 
 def stream_histogram(spark: SparkSession, path: str, n: int = DEFAULT_N,
                      files_per_batch: int | None = None, work_dir: str | None = None) -> DataFrame:
-    """Exact item counts over each stream's first n items, kept as state per micro-batch.
+    """Exact item counts over each stream's first n items, kept as changes per micro-batch.
 
-    After every micro-batch the counts are updated by the lines that entered the prefix
-    and the lines a late, earlier line pushed out of it, and written as that batch's
-    state; a restarted job continues from the last written state.
+    Every micro-batch writes what the lines that entered the prefix, and those that a late,
+    earlier line pushed out of it, change in the counts; a restarted job adds to them.
     """
     out = work_dir or job_dir(spark, "stream_histogram")
     root = f"{out}/histogram"
 
-    def update(state: DataFrame, epoch: int, previous: DataFrame | None) -> None:
-        before = previous_epoch(spark, root, epoch, HIST_SCHEMA)
-        if previous is None or before is None:
-            hist = FQ.histogram(state)
-        else:
-            added = state.join(previous, ["stream_id", "offset"], "left_anti").select("stream_id", "item", F.lit(1).alias("d"))
-            gone = previous.join(state, ["stream_id", "offset"], "left_anti").select("stream_id", "item", F.lit(-1).alias("d"))
-            delta = added.unionByName(gone).groupBy("stream_id", "item").agg(F.sum("d").alias("d"))
-            hist = (before.select("stream_id", "item", F.col("cnt").alias("d")).unionByName(delta)
-                    .groupBy("stream_id", "item").agg(F.sum("d").cast("bigint").alias("cnt"))
-                    .filter(F.col("cnt") > 0))
-        hist.write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
+    def write(prefix: DataFrame, epoch: int, change: PrefixChange) -> None:
+        lines = change.entered.withColumn("by", F.lit(1)).unionByName(change.left.withColumn("by", F.lit(-1)))
+        (lines.groupBy("stream_id", "item").agg(F.sum("by").alias("by")).filter("by <> 0")
+         .write.mode("overwrite").parquet(f"{root}/epoch={epoch}"))
 
-    run_prefix(spark, event_stream(spark, path, max_files_per_trigger=files_per_batch), n, out, update)
-    return latest_epoch(spark, root, HIST_SCHEMA)
+    run_prefix(spark, event_stream(spark, path, max_files_per_trigger=files_per_batch), n, out, write)
+    return (read_epochs(spark, root, HIST_CHANGES).groupBy("stream_id", "item")
+            .agg(F.sum("by").cast("bigint").alias("cnt")).filter("cnt > 0"))
 
 
-def _summary_job(spark, path, name, schema, summarize, n, files_per_batch=None, work_dir=None):
-    out = work_dir or job_dir(spark, name)
-    root = f"{out}/summary"
+def _sample_job(spark, path, schema, update, n, files_per_batch, out):
+    """Follow the stream's first n items with a saved sample that ``update`` changes per micro-batch."""
+    root = f"{out}/sample"
 
-    def write(state: DataFrame, epoch: int, previous: DataFrame | None) -> None:
-        summarize(positioned_items(state)).write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
+    def write(prefix: DataFrame, epoch: int, change: PrefixChange) -> None:
+        saved = previous_epoch(spark, root, epoch, schema)
+        if saved is None:
+            saved = spark.createDataFrame([], schema)
+        update(saved, prefix, change).write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
 
     run_prefix(spark, event_stream(spark, path, max_files_per_trigger=files_per_batch), n, out, write)
     return latest_epoch(spark, root, schema)
@@ -261,18 +257,23 @@ def _summary_job(spark, path, name, schema, summarize, n, files_per_batch=None,
 
 def reservoir_sample(spark: SparkSession, path: str, n: int = DEFAULT_N, seed: int = DEFAULT_SEED,
     files_per_batch: int | None = None, work_dir: str | None = None) -> DataFrame:
-    """The reservoir of each usable stream, rewritten as state after every micro-batch."""
+    """The reservoir of each usable stream, carried from one micro-batch to the next."""
     cat = stream_catalog(spark, path)
-    return _summary_job(spark, path, "reservoir_sample", "stream_id int, seq bigint, item bigint",
-                        lambda pre: FQ.reservoir_sample(pre, cat, seed), n, files_per_batch, work_dir)
+    out = work_dir or job_dir(spark, "reservoir_sample")
+    saved = _sample_job(spark, path, samples.RESERVOIR_SCHEMA,
+                        lambda saved, prefix, change: samples.updated_reservoir(saved, change, prefix, cat, seed),
+                        n, files_per_batch, out)
+    return landed_positions(spark, samples.reservoir_of(saved, cat), out).select("stream_id", "seq", "item")
 
 
 def sticky_sample(spark: SparkSession, path: str, n: int = DEFAULT_N, seed: int = DEFAULT_SEED,
     files_per_batch: int | None = None, work_dir: str | None = None) -> DataFrame:
-    """The tracked items of each usable stream, rewritten as state after every micro-batch."""
+    """The tracked items of each usable stream, carried from one micro-batch to the next."""
     cat = stream_catalog(spark, path)
-    return _summary_job(spark, path, "sticky_sample", "stream_id int, item bigint, est_cnt bigint",
-                        lambda pre: FQ.sticky_sample(pre, cat, n, seed), n, files_per_batch, work_dir)
+    saved = _sample_job(spark, path, samples.TRACKED_SCHEMA,
+                        lambda saved, prefix, change: samples.updated_tracked(saved, change, cat, n, seed),
+                        n, files_per_batch, work_dir or job_dir(spark, "sticky_sample"))
+    return saved.select("stream_id", "item", "est_cnt")
 
 
 def frequent_items_report(spark: SparkSession, path: str, n: int = DEFAULT_N, seed: int = DEFAULT_SEED,
@@ -288,8 +289,7 @@ def running_frequent_items(spark: SparkSession, path: str, n: int = DEFAULT_N,
     cat = stream_catalog(spark, path)
     out = job_dir(spark, "running_frequent_items")
 
-    def report(state: DataFrame, epoch: int, previous: DataFrame | None) -> None:
-        pre = positioned_items(state)
+    def report(pre: DataFrame, epoch: int, change: PrefixChange) -> None:
         exact = FQ.exact_frequent(FQ.histogram(pre), FQ.stream_lengths(pre), cat)
         (exact.join(FQ.stream_lengths(pre), "stream_id").withColumn("batch", F.lit(epoch).cast("bigint"))
          .write.mode("overwrite").parquet(f"{out}/reports/epoch={epoch}"))

@@ -3,33 +3,38 @@
 Two stream shapes are offered, both run with a checkpoint so that a stopped or failed
 job resumes where it left off without counting a line twice:
 
-* :func:`land_items` lands every line once: streaming de-duplication on
-  (stream_id, offset) drops redeliveries across batches and restarts, items are written
-  to an item table and other lines to a quarantine table, one folder per micro-batch.
-  A replayed micro-batch rewrites its own folder, so the output is exactly-once.
-* :func:`run_prefix` keeps, per stream, only the n smallest item offsets seen so far:
-  that set can only lose members as earlier (late) lines arrive, so a line beyond it is
-  dropped on arrival and the state never exceeds n lines per stream.  At the end it is
-  exactly the first n items of every stream, whatever the arrival order.
-
-Positions (``seq``) are assigned once the stream is read, because a late line shifts the
-position of every later line of its stream.
+* :func:`land_items` lands every line once: items are written to an item table and other
+  lines to a quarantine table, one folder per micro-batch.
+* :func:`run_prefix` does the same for the first n items of each stream.  A line beyond the
+  n-th item so far is dropped on arrival.  A late, earlier line moves that end forward,
+  and the lines behind it no longer count.  At the end, exactly the first n items of
+  every stream count, whatever the arrival order.
+
+What was seen is kept as bitmaps of offsets, which drop redeliveries across batches and
+restarts.  A micro-batch writes its own new lines and bitmaps and rewrites nothing of
+earlier ones; when it is replayed, it reads only what came before it and rewrites its own
+folders, so the output is exactly-once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farspark.functions.parsing import parse_item
-from farspark.operators.common import checked_broadcast
-from farspark.sources.items import item_lines, positioned_items
+from farspark.operators import bitmaps
+from farspark.sources.items import item_lines
 
 EVENT_SCHEMA = "stream_id int, offset bigint, batch_id bigint, received_at timestamp, payload string"
 ITEM_SCHEMA = "stream_id int, offset bigint, item bigint"
 BAD_SCHEMA = "stream_id int, offset bigint, payload string"
+PREFIX_SCHEMA = "stream_id int, n_items bigint, stop bigint"
+
+#: Micro-batches after which the bitmaps of all earlier ones are merged into one table.
+MERGE_EVERY = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,27 +63,6 @@ def _parsed(batch: DataFrame) -> DataFrame:
     return batch.select("stream_id", "offset", "payload").withColumn("item", parse_item(F.col("payload")))
 
 
-def land_items(spark: SparkSession, events: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Land every line of the stream once; return the item table and the quarantine table."""
-    lines = events.select("stream_id", "offset", "payload").dropDuplicates(["stream_id", "offset"])
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        parsed = _parsed(batch).persist()
-        (parsed.filter(F.col("item").isNotNull()).select("stream_id", "offset", "item")
-         .write.mode("overwrite").parquet(f"{out_dir}/items/epoch={epoch}"))
-        (parsed.filter(F.col("item").isNull()).select("stream_id", "offset", "payload")
-         .write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch}"))
-        parsed.unpersist()
-
-    query = (lines.writeStream.foreachBatch(write)
-             .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    items = _read_epochs(spark, f"{out_dir}/items", ITEM_SCHEMA)
-    bad = _read_epochs(spark, f"{out_dir}/quarantine", BAD_SCHEMA)
-    return items, bad
-
-
 def _epochs(spark: SparkSession, root: str) -> list[int]:
     p, fs = _fs(spark, root)
     if not fs.exists(p):
@@ -91,62 +75,126 @@ def _epochs(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def _read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    if not _epochs(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).select(*[f.split()[0] for f in schema.split(", ")])
+def read_epochs(spark: SparkSession, root: str, schema: str, before: int | None = None, after: int = -1) -> DataFrame:
+    """The rows of all micro-batches below ``root``, or of those between two numbers."""
+    paths = [f"{root}/epoch={e}" for e in _epochs(spark, root) if e > after and (before is None or e < before)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def _seen(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """Bitmaps of all offsets landed before a micro-batch: the last merged table and what follows it."""
+    whole = [e for e in _epochs(spark, f"{out_dir}/seen-merged") if before is None or e < before]
+    last = whole[-1] if whole else -1
+    recent = read_epochs(spark, f"{out_dir}/seen", bitmaps.SCHEMA, before, last)
+    if whole:
+        recent = recent.unionByName(spark.read.schema(bitmaps.SCHEMA).parquet(f"{out_dir}/seen-merged/epoch={last}"))
+    return bitmaps.merged(recent)
+
+
+def _land(lines: DataFrame, epoch: int, out_dir: str) -> None:
+    """Write the parsed ``lines`` that no earlier micro-batch landed, and mark their offsets."""
+    spark = lines.sparkSession
+    new = bitmaps.unseen(lines, _seen(spark, out_dir, epoch)).persist()
+    (new.filter(F.col("item").isNotNull()).select("stream_id", "offset", "item")
+     .write.mode("overwrite").parquet(f"{out_dir}/items/epoch={epoch}"))
+    (new.filter(F.col("item").isNull()).select("stream_id", "offset", "payload")
+     .write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch}"))
+    bitmaps.offset_bitmaps(new).write.mode("overwrite").parquet(f"{out_dir}/seen/epoch={epoch}")
+    new.unpersist()
+    if epoch % MERGE_EVERY == MERGE_EVERY - 1:
+        _seen(spark, out_dir, epoch + 1).write.mode("overwrite").parquet(f"{out_dir}/seen-merged/epoch={epoch}")
+
+
+def _run(events: DataFrame, write: Callable[[DataFrame, int], None], out_dir: str) -> None:
+    """Hand all that has arrived to ``write``, continuing from the checkpoint in ``out_dir``."""
+    query = (events.writeStream.foreachBatch(write)
+             .option("checkpointLocation", f"{out_dir}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def land_items(spark: SparkSession, events: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Land every line of the stream once; return the item table and the quarantine table."""
+    _run(events, lambda batch, epoch: _land(_parsed(batch), epoch, out_dir), out_dir)
+    return (read_epochs(spark, f"{out_dir}/items", ITEM_SCHEMA),
+            read_epochs(spark, f"{out_dir}/quarantine", BAD_SCHEMA))
+
+
+@dataclass
+class PrefixChange:
+    """What one micro-batch did to the first n items of each stream.
+
+    ``entered``  its lines that count: stream_id, offset, item
+    ``left``     lines of earlier micro-batches that counted until now
+    ``earlier``  all lines of earlier micro-batches, also those that no longer count
+    ``ends``     one row per stream: n_items, and stop, the offset of its n-th item if it has one
+    """
+    entered: DataFrame
+    left: DataFrame
+    earlier: DataFrame
+    ends: DataFrame
+
+
+def counting(lines: DataFrame, ends: DataFrame) -> DataFrame:
+    """The lines that are not behind their stream's n-th item."""
+    return (lines.join(ends.select("stream_id", F.col("stop").alias("_stop")), "stream_id", "left")
+            .filter(F.col("_stop").isNull() | (F.col("offset") <= F.col("_stop"))).drop("_stop"))
+
+
+def _left(earlier: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Lines between the new and the old end of their stream.
+
+    Ends rarely move back over stored lines, so the smallest new end is given to the scan,
+    which then skips the files of earlier offsets.
+    """
+    moved = (new.filter("stop is not null").select("stream_id", F.col("stop").alias("_new"))
+             .join(old.select("stream_id", F.col("stop").alias("_old")), "stream_id", "left")
+             .filter(F.col("_old").isNull() | (F.col("_new") < F.col("_old"))))
+    least = moved.agg(F.min("_new")).first()[0]
+    if least is None:
+        return earlier.limit(0)
+    return (earlier.filter(F.col("offset") > least).join(moved, "stream_id")
+            .filter((F.col("offset") > F.col("_new")) & (F.col("_old").isNull() | (F.col("offset") <= F.col("_old"))))
+            .drop("_new", "_old"))
 
 
 def run_prefix(spark: SparkSession, events: DataFrame, n: int, out_dir: str,
-               on_epoch: Callable[..., None] | None = None) -> DataFrame:
+               on_epoch: Callable[[DataFrame, int, PrefixChange], None] | None = None) -> DataFrame:
     """Read the stream keeping the first ``n`` items of each stream; return them positioned.
 
-    ``on_epoch(prefix_so_far, epoch, previous_prefix)`` is called after each micro-batch,
-    for summaries and reports that follow the stream as it is read; ``previous_prefix``
-    is None for the first micro-batch.
+    ``on_epoch(prefix_so_far, epoch, change)`` is called after each micro-batch, for summaries
+    and reports that follow the stream as it is read.  The prefix is read only if it is used.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    state_root = f"{out_dir}/prefix"
+
+    def prefix(before: int | None = None) -> DataFrame:
+        items = read_epochs(spark, f"{out_dir}/items", ITEM_SCHEMA, before)
+        return (bitmaps.with_positions(items, _seen(spark, out_dir, before)).filter(F.col("seq") <= F.lit(n))
+                .select("stream_id", "offset", "seq", "item"))
 
     def write(batch: DataFrame, epoch: int) -> None:
-        parsed = _parsed(batch).persist()
-        bad = (parsed.filter(F.col("item").isNull()).select("stream_id", "offset", "payload")
-               .dropDuplicates(["stream_id", "offset"]))
-        aside = [f"{out_dir}/quarantine/epoch={e}" for e in _epochs(spark, f"{out_dir}/quarantine") if e < epoch]
-        if aside:
-            bad = bad.join(spark.read.schema(BAD_SCHEMA).parquet(*aside), ["stream_id", "offset"], "left_anti")
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch}")
-        new = parsed.filter(F.col("item").isNotNull()).select("stream_id", "offset", "item")
-        done = [e for e in _epochs(spark, state_root) if e < epoch]
-        previous = None
-        if done:
-            previous = spark.read.schema(ITEM_SCHEMA).parquet(f"{state_root}/epoch={done[-1]}")
-            # A stream whose state already holds n items takes no line beyond its largest
-            # kept offset: one row per stream says where each full stream stops.
-            full = (previous.groupBy("stream_id")
-                    .agg(F.count(F.lit(1)).alias("_held"), F.max("offset").alias("_stop"))
-                    .filter(F.col("_held") >= F.lit(n)).select("stream_id", "_stop"))
-            new = (new.join(checked_broadcast(full), "stream_id", "left")
-                   .filter(F.col("_stop").isNull() | (F.col("offset") < F.col("_stop")))
-                   .drop("_stop"))
-            new = previous.unionByName(new)
-        kept = (positioned_items(new.dropDuplicates(["stream_id", "offset"]))
-                .filter(F.col("seq") <= F.lit(n)).select("stream_id", "offset", "item"))
-        kept.write.mode("overwrite").parquet(f"{state_root}/epoch={epoch}")
-        parsed.unpersist()
+        old = previous_epoch(spark, f"{out_dir}/ends", epoch, PREFIX_SCHEMA)
+        if old is None:
+            old = spark.createDataFrame([], PREFIX_SCHEMA)
+        lines = _parsed(batch)
+        _land(lines.filter(F.col("item").isNull()).unionByName(counting(lines.filter(F.col("item").isNotNull()), old)),
+              epoch, out_dir)
+        (bitmaps.prefix_ends(_seen(spark, out_dir, epoch + 1), n)
+         .write.mode("overwrite").parquet(f"{out_dir}/ends/epoch={epoch}"))
         if on_epoch is not None:
-            on_epoch(spark.read.schema(ITEM_SCHEMA).parquet(f"{state_root}/epoch={epoch}"), epoch, previous)
+            new = spark.read.schema(PREFIX_SCHEMA).parquet(f"{out_dir}/ends/epoch={epoch}")
+            earlier = read_epochs(spark, f"{out_dir}/items", ITEM_SCHEMA, epoch)
+            own = spark.read.schema(ITEM_SCHEMA).parquet(f"{out_dir}/items/epoch={epoch}")
+            on_epoch(prefix(epoch + 1), epoch, PrefixChange(counting(own, new), _left(earlier, old, new), earlier, new))
 
-    query = (events.writeStream.foreachBatch(write)
-             .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    done = _epochs(spark, state_root)
-    if not done:
-        return spark.createDataFrame([], "stream_id int, offset bigint, seq bigint, item bigint")
-    final = spark.read.schema(ITEM_SCHEMA).parquet(f"{state_root}/epoch={done[-1]}")
-    return positioned_items(final)
+    _run(events, write, out_dir)
+    return prefix()
+
+
+def landed_positions(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Add ``seq`` to some of the lines that a job in ``out_dir`` landed, without reading the others."""
+    return bitmaps.with_positions(lines, _seen(spark, out_dir))
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
