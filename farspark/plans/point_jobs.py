@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farspark.functions import params as P
-from farspark.functions.geometry import is_finite, zero_normalized
-from farspark.operators import clusters, grid, kcenter, nearest, neighbors
+from farspark.functions.geometry import is_finite, valid_xy, zero_normalized
+from farspark.operators import clusters, grid, kcenter, lifetimes, nearest, neighbors
 from farspark.operators.common import max_param, stored, top_per_group
 from farspark.operators.fft import farthest_first
 from farspark.sources.points import point_sets, typed_points, valid_points, with_params
@@ -181,6 +181,13 @@ def outlier_neighbor_pairs(spark: SparkSession, path: str) -> DataFrame:
     return neighbors.outlier_neighbor_pairs(pts, KEYS).select("set_id", "point_id", "neighbor_id", "dist")
 
 
+def outlier_lifetimes(spark: SparkSession, path: str) -> DataFrame:
+    """Points that were outliers when they were loaded, and when later points cleared them."""
+    pts = typed_points(spark, path).filter(valid_xy()).select("set_id", "point_id", "x", "y", "loaded_at")
+    pts = with_params(pts, point_sets(spark, path), P.distance_ok() & P.m_ok(), ("d", "m"))
+    return lifetimes.outlier_lifetimes(pts, KEYS)
+
+
 def outlier_summary(spark: SparkSession, path: str) -> DataFrame:
     """Point count, exact outliers and grid estimate per usable set at its d and m."""
     out, pts, _ = _outliers(spark, path)

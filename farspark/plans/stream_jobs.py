@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from farspark.functions import params as P
 from farspark.operators import frequent as FQ
 from farspark.operators.common import stored
+from farspark.operators.spells import hot_spells
 from farspark.session import job_dir
 from farspark.sources.items import (events_of_first_items, item_events, item_lines, items_by_day, malformed_stream_lines as _malformed,
                                     out_of_order_events as _out_of_order, positioned_items,
@@ -205,6 +206,17 @@ def read_item_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return stored(positioned_items(items), "positioned-items")
 
 
+def hot_item_spells(spark: SparkSession, path: str, files_per_batch: int | None = None,
+                    work_dir: str | None = None) -> DataFrame:
+    """When items were hot: the stretches of each usable stream in which an item fills at least phi
+    of the latest 1000 items.
+
+    The log is landed as by ``read_item_stream``, and continues in ``work_dir``.
+    """
+    items = read_item_stream(spark, path, files_per_batch, work_dir or job_dir(spark, "hot_item_spells"))
+    return hot_spells(items, FQ.usable_streams(stream_catalog(spark, path)))
+
+
 def _stream_prefix(spark, path, n, name, on_epoch=None, files_per_batch=None, work_dir=None):
     """Run the prefix stream; its result is written once because several summaries read it."""
     pre = run_prefix(spark, event_stream(spark, path, max_files_per_trigger=files_per_batch), n,
