@@ -19,6 +19,9 @@ Plan, all on Spark:
    by one.  The lower bounds are window sums over the partitioning the joins already
    produce, so they cost no extra shuffle.
 
+Counts of whole sets go by blocks instead (``point_neighbor_counts``): their work must not grow
+with the number of pairs.
+
 When only outliers are wanted (at most M neighbours), a cell whose full neighbours
 already exceed M is dropped before any per-point work, and so is a coordinate whose
 lower bound exceeds M; dense regions therefore never reach the pairwise step.
@@ -28,13 +31,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from farspark.functions.geometry import (box_max_sq, box_min_sq, boxes_max_sq, boxes_min_sq,
                                          cell_index, cell_side, sq_dist)
+from farspark.operators.blocks import BLOCK, box_of_rows, in_blocks
 from farspark.operators.common import stored
 from farspark.operators.grid import with_steps
+from farspark.operators.within import count_within
 
 _BOX = ["minx", "maxx", "miny", "maxy"]
 
@@ -143,11 +150,44 @@ def count_neighbors(points: DataFrame, keys, d: str = "d", m: str | None = None)
                           checks.select(*keys, "x", "y", "qx", "qy", "qw"), counts, keys, params)
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _count_each(x: pd.Series, y: pd.Series, others_x: pd.Series, others_y: pd.Series, weights: pd.Series,
+                d: pd.Series, certain: pd.Series) -> pd.Series:
+    """For each coordinate of a block, its certain neighbours and those found among the others."""
+    return pd.Series([n + count_within(*arrays, reach)
+                      for *arrays, reach, n in zip(x, y, others_x, others_y, weights, d, certain)])
+
+
 def point_neighbor_counts(points: DataFrame, keys, d: str = "d") -> DataFrame:
-    """Every point with its exact ``n_neighbors``: ``keys, point_id, x, y, n_neighbors``."""
-    nc = count_neighbors(points, keys, d)
-    per_coord = nc.counts.select(*keys, "x", "y", "n_neighbors")
-    return points.join(per_coord, [*keys, "x", "y"])
+    """Every point with its exact ``n_neighbors``: ``keys, point_id, x, y, n_neighbors``.
+
+    Blocks of coordinates meet the blocks of their group.  Boxes that lie wholly within D of
+    each other add their sizes; only where the circle's edge passes are coordinates looked at.
+    """
+    keys = list(keys)
+    parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    coords = stored(points.groupBy(*keys, d, "x", "y").agg(F.count(F.lit(1)).alias("w")), "coordinates")
+    blocks = stored(in_blocks(coords, keys, BLOCK).groupBy(*keys, "block").agg(
+        F.max(d).alias("_d"), F.sum("w").alias("size"), *box_of_rows(),
+        *[F.collect_list(c).alias(c) for c in ("x", "y", "w")]), "blocks")
+
+    other = blocks.select(*keys, F.col("block").alias("other"), F.col("size"), *[F.col(b).alias("t" + b) for b in _BOX])
+    boxes = [*_BOX, *["t" + b for b in _BOX]]
+    dd = F.col("_d") * F.col("_d")
+    inside = boxes_max_sq(*boxes) <= dd
+    near = stored(blocks.select(*keys, "block", "_d", *_BOX).join(other, keys).filter(boxes_min_sq(*boxes) <= dd)
+                  .select(*keys, "block", "other", F.when(inside, F.col("size")).otherwise(0).alias("certain"), inside.alias("inside")),
+                  "near-blocks")
+    certain = near.groupBy(*keys, "block").agg(F.sum("certain").alias("certain"))
+    arrays = ("x", "y", "w")
+    others = (near.filter("not inside").join(blocks.select(*keys, F.col("block").alias("other"), *arrays), [*keys, "other"])
+              .groupBy(*keys, "block").agg(*[F.flatten(F.collect_list(c)).alias(f"others_{c}") for c in arrays]))
+    none = {f"others_{c}": F.coalesce(f"others_{c}", F.array().cast(blocks.schema[c].dataType)) for c in arrays}
+    counts = (blocks.select(*keys, "block", "_d", "x", "y").join(certain, [*keys, "block"])
+              .join(others, [*keys, "block"], "left").withColumns(none).repartition(parts, *keys, "block")
+              .withColumn("n_neighbors", _count_each("x", "y", "others_x", "others_y", "others_w", "_d", "certain"))
+              .select(*keys, F.inline(F.arrays_zip("x", "y", "n_neighbors"))))
+    return points.join(stored(counts, "neighbour-counts"), [*keys, "x", "y"])
 
 
 def outlier_points(points: DataFrame, keys, d: str = "d", m: str = "m") -> DataFrame:
