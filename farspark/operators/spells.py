@@ -49,21 +49,23 @@ def hot_spells(items: DataFrame, shares: DataFrame, width: int = 1000, block: in
     def block_of(seq):
         return F.floor((seq - width) / block)
 
-    def row(at_block, at, count: int):
-        return F.struct(at_block.alias("_block"), at.cast("bigint").alias("_at"), F.lit(count).alias("_enters"))
+    # A running sum of what enters and leaves the window costs the same however often an item occurs in it.
+    def row(at_block, at, by: int):
+        return F.struct(at_block.alias("_block"), at.cast("bigint").alias("_at"), F.lit(by).alias("_by"))
 
     seq, after = F.col("seq"), block_of(F.col("seq")) + 1
-    changes = F.array(row(block_of(seq), seq, 1), row(block_of(seq + width), seq + width, 0))
+    changes = F.array(row(block_of(seq), seq, 1), row(block_of(seq + width), seq + width, -1))
     carried = F.array(row(after, seq, 1), row(after, after * block + width, 0))
-    reaches = block_of(seq + width - 1) == after
-    steps = (found.select(*key, F.inline(F.when(reaches, F.concat(changes, carried)).otherwise(changes)))
-             .filter("_block >= 0").groupBy(*key, "_block", "_at").agg(F.sum("_enters").alias("_enters")))
+    reaches = block_of(seq + width) == after
+    steps = found.select(*key, F.inline(F.when(reaches, F.concat(changes, carried)).otherwise(changes))).filter("_block >= 0")
+    # Changes at one position count together, and only the last of them lasts.
     in_order = Window.partitionBy(*key, "_block").orderBy("_at")
     first = F.col("_block") * block + width
-    hot = (steps.withColumns({"peak_cnt": F.sum("_enters").over(in_order.rangeBetween(1 - width, 0)),
+    hot = (steps.withColumns({"peak_cnt": F.sum("_by").over(in_order.rangeBetween(Window.unboundedPreceding, 0)),
                               "_next": F.coalesce(F.lead("_at").over(in_order), first + block)})
            .join(needs, "stream_id")
-           .filter((F.col("_at") >= first) & (F.col("_at") <= F.col("_length")) & (F.col("peak_cnt") >= F.col("_need")))
+           .filter((F.col("_next") > F.col("_at")) & (F.col("_at") >= first) & (F.col("_at") <= F.col("_length"))
+                   & (F.col("peak_cnt") >= F.col("_need")))
            .select(*key, "_block", F.col("_at").alias("from_seq"),
                    F.least(F.col("_next") - 1, F.col("_length")).cast("bigint").alias("to_seq"), "peak_cnt"))
     return _joined(_joined(hot, [*key, "_block"]), key).select(*key, "from_seq", "to_seq", "peak_cnt")

@@ -32,3 +32,12 @@ def test_spells_equal_counting(spark):
     assert len(expected) > 100
     for block in (32, 100, 65_536):
         assert sorted(tuple(r) for r in hot_spells(items, shares, width=20, block=block).collect()) == expected
+
+
+def test_work_does_not_grow_with_an_items_share(spark):
+    # A made-up stream of one item: each of 100,000 positions has 50,000 occurrences in its window.
+    items = spark.range(1, 100_001).selectExpr("1 as stream_id", "id as seq", "5L as item")
+    shares = spark.sql("select 1 as stream_id, cast(0.5 as decimal(6,4)) as phi")
+    spells = hot_spells(items, shares, width=50_000)
+    assert "rangeframe, -" not in spells._jdf.queryExecution().analyzed().toString().lower()
+    assert [tuple(r) for r in spells.collect()] == [(1, 5, 50_000, 100_000, 50_000)]
