@@ -21,12 +21,14 @@ million ids.
 from __future__ import annotations
 
 import os
+import re
+import string
 import struct
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -43,13 +45,24 @@ from farspark.session import job_dir
 TOKENIZER = "word_bpe_49k.json"
 BLOCK_IDS = 1 << 20
 FILE_BYTES = 64 << 20
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
 _HEAD = "<QQQ"
 _FILES = "part int, number int, path string, documents long, ids long"
 
 #: For each control byte, which of the sixteen bytes of four numbers are kept.
 KEPT_BYTES = (np.arange(4) <= (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)[:, :, None]).reshape(256, 16)
 
+#: Small letters that tokenizers write one by one: a to z and those of western Europe.
+LETTERS = string.ascii_lowercase + "".join(c for c in map(chr, range(0xDF, 0x100)) if c.isalpha())
+_LETTER, _DIGIT, _SIGN, _APOSTROPHE = 1, 2, 4, 8
+#: The kind of each byte, and from which kinds before it a byte is parted.
+_KIND, _PARTED_FROM = bytearray(256), bytearray(256)
+for _letters, _kind, _from in ((string.punctuation, _SIGN, _LETTER | _DIGIT), ("'", _APOSTROPHE, _LETTER | _DIGIT),
+                               (string.ascii_lowercase, _LETTER, _DIGIT | _SIGN),
+                               (string.digits, _DIGIT, _LETTER | _DIGIT | _SIGN | _APOSTROPHE)):
+    for _byte in _letters.encode():
+        _KIND[_byte], _PARTED_FROM[_byte] = _kind, _from
+
 
 def pack(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Control bytes and data bytes of documents with so many numbers each, and where those of each document end."""
@@ -79,31 +92,70 @@ class WordEncoder:
     """Token ids of texts, for tokenizers that drop white space.
 
     With those, a text has the ids of its words, one after the other, so each distinct word
-    is encoded once and looked up afterwards.
+    is encoded once and looked up afterwards.  Where the tokenizer ignores case and parts words
+    from digits and punctuation, they are parted before, which leaves far fewer distinct ones.
     """
 
     def __init__(self, tokenizer: str, end_id: int):
-        self.tokenizer, self.end_id = Tokenizer.from_file(tokenizer), end_id
-        self.forget()
+        self.tokenizer = Tokenizer.from_file(tokenizer)
+        self.model = self.tokenizer.model
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        sample = "".join(f"Ab{c}c1{c}23" for c in string.punctuation)
+        self.parts_words = self._pieces(sample) == [p for w in _parted(sample.lower().encode()).split() for p in self._pieces(w.decode())]
+        # Words of these letters alone go to the model as they are, each letter written its way.
+        letters = {c: "".join(self._pieces(c)) for c in LETTERS}
+        usual = self._pieces(LETTERS) == ["".join(letters.values())] and not any(t.decode().isalpha() for t in self.added)
+        self.letters, self.plain = str.maketrans(letters), re.compile(f"[{LETTERS}]+" if usual else "(?!)")
+        # The end of a text counts as a word.
+        self.numbers: dict[bytes | None, int] = {None: 0}
+        self.ids, self.ends, self.sizes, self.used = np.array([end_id], np.int32), np.array([1]), np.array([1]), np.array([0])
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer gives to its model, one piece at a time."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def words(self, text: bytes) -> list[bytes]:
+        text = text.replace(b"\n", b" ")
+        if self.parts_words:
+            lower = text.lower()
+            # Some accents (U+0300 to U+033F) join a capital but not a small letter, or the other way round.
+            if b"\xcc" not in text and not any(t in lower for t in self.added):
+                text = _parted(lower)
+        return text.split(b" ")
 
     def forget(self) -> None:
-        """Keep only the end of a text, which counts as a word."""
-        self.numbers: dict[bytes | None, int] = {None: 0}
-        self.ids, self.ends, self.sizes = np.array([self.end_id], np.int32), np.array([1]), np.array([1])
+        """Keep the half of the words that was used most since the last time."""
+        self.used[0] = self.used.max() + 1
+        kept = np.argsort(-self.used, kind="stable")[:1 + KNOWN_WORDS // 2]
+        words = list(self.numbers)
+        self.numbers = {words[i]: number for number, i in enumerate(kept.tolist())}
+        self.ids, self.sizes = self.ids[_stretches(self.ends[kept], self.sizes[kept])], self.sizes[kept]
+        self.ends, self.used = np.cumsum(self.sizes), np.zeros(len(kept), np.int64)
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode new words, a hundred at a time; offsets tell which ids belong to which word."""
-        runs = [b" ".join(words[i:i + 100]).decode() for i in range(0, len(words), 100)]
-        sizes, ids = [self.sizes], [self.ids]
-        for run in runs:
-            found = self.tokenizer.encode(run, add_special_tokens=False)
+        """Encode new words, if not plain then a hundred at a time; offsets tell which ids belong to which word."""
+        plain, others = {}, {}
+        for word in words:
+            text = word.decode()
+            (plain if self.plain.fullmatch(text) else others)[word] = text
+        counts, found = [], []
+        for text in plain.values():
+            tokens = self.model.tokenize(text.translate(self.letters))
+            counts.append(len(tokens))
+            found += [token.id for token in tokens]
+        sizes, ids = [self.sizes, np.array(counts, np.int64)], [self.ids, np.array(found, np.int32)]
+        texts = list(others.values())
+        for run in (" ".join(texts[i:i + 100]) for i in range(0, len(texts), 100)):
+            encoded = self.tokenizer.encode(run, add_special_tokens=False)
             gaps = np.flatnonzero(np.frombuffer(run.encode("utf-32-le"), "<u4") == 32)
-            owner = np.searchsorted(gaps, [begin for begin, _ in found.offsets])
+            owner = np.searchsorted(gaps, [begin for begin, _ in encoded.offsets])
             sizes.append(np.bincount(owner, minlength=len(gaps) + 1))
-            ids.append(np.array(found.ids, np.int32))
-        self.numbers |= zip(words, range(len(self.sizes), len(self.sizes) + len(words)), strict=True)
+            ids.append(np.array(encoded.ids, np.int32))
+        self.numbers |= zip(chain(plain, others), range(len(self.sizes), len(self.sizes) + len(words)), strict=True)
         self.sizes, self.ids = np.concatenate(sizes), np.concatenate(ids)
-        self.ends = np.cumsum(self.sizes)
+        self.ends, self.used = np.cumsum(self.sizes), np.append(self.used, np.zeros(len(words), np.int64))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the number of ids of each text."""
@@ -111,7 +163,7 @@ class WordEncoder:
             self.forget()
         words, ends = [], []
         for text in texts:
-            words += text.replace(b"\n", b" ").split(b" ")
+            words += self.words(text)
             words.append(None)
             ends.append(len(words))
         at = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
@@ -119,10 +171,25 @@ class WordEncoder:
         if new:
             self.learn(list(dict.fromkeys(map(words.__getitem__, new))))
             at[new] = [self.numbers[words[i]] for i in new]
+        self.used += np.bincount(at, minlength=len(self.used))
         sizes = self.sizes[at]
         total = np.cumsum(sizes)
-        ids = self.ids[np.arange(total[-1]) + np.repeat(self.ends[at] - total, sizes)]
-        return ids, np.diff(total[np.array(ends) - 1], prepend=0)
+        return self.ids[_stretches(self.ends[at], sizes)], np.diff(total[np.array(ends) - 1], prepend=0)
+
+
+def _stretches(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of stretches with these ends and sizes, one stretch after the other."""
+    total = np.cumsum(sizes)
+    return np.arange(total[-1]) + np.repeat(ends - total, sizes)
+
+
+def _parted(text: bytes) -> bytes:
+    """Put spaces between small letters, digits and punctuation, and between digits.
+
+    An apostrophe stays with what follows, as in ``'s``.
+    """
+    kind, parted_from = (np.frombuffer(text.translate(table), np.uint8) for table in (_KIND, _PARTED_FROM))
+    return np.insert(np.frombuffer(text, np.uint8), np.flatnonzero(kind[:-1] & parted_from[1:]) + 1, 32).tobytes()
 
 
 @lru_cache(maxsize=1)

@@ -72,6 +72,25 @@ def test_long_texts_and_many_words_are_encoded_piece_by_piece(spark, tokenizer,
         assert counts.tolist() == [len(ids)]
 
 
+def test_words_are_learned_once_in_any_case_and_beside_any_sign(tokenizer):
+    encoder = token_files.WordEncoder(tokenizer, 2)
+    encoder.encode([b"the cat , 1"])
+    known = len(encoder.numbers)
+    encoder.encode([b"The CAT,the cat 11,1 cat1"])
+    assert len(encoder.numbers) == known
+
+
+def test_parted_words_have_the_ids_of_whole_texts(tokenizer):
+    # Made up for the test: signs, contractions, loose accents and control strings in any order.
+    parts = [*"aBstREvmLd'.,|<>012 \t\n\x1c_éÉßÿ÷İΣς中🙂", "\u0331", "\u0301", "\u20e3", "\u3000", "H\u0331", "'s", "'RE", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(parts, size)) for size in rng.integers(0, 40, 3000)]
+    ids, counts = token_files.WordEncoder(tokenizer, 2).encode([t.encode() for t in texts])
+    whole = Tokenizer.from_file(tokenizer)
+    expected = [[*whole.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_a_cut_file_is_reported(spark, tokenizer):
     written, _ = read_back(spark, [(1, "some words here", None, None)], tokenizer)
     path = written.files.first().path
