@@ -1,18 +1,14 @@
 """Distance from every point to its (m+1)-th nearest, in groups of any size and density.
 
-Distinct coordinates, with their multiplicity as weight, are divided into nodes of a tree:
-a node with more than ``LEAF`` coordinates is cut at quantiles of its longer side, so that
-nodes are small where points are dense and wide where they are sparse.  Two more cuts fence
-off what lies far beyond the quantiles, and a node with such stragglers is divided even when
-it is small: their distances would blur those of its other points.  Coordinates on a cut
-stay together, so repeated values can't stop the division.
-
-Each leaf then looks for the points that its own can need, from the root down.  Bounding
-boxes give the largest and the smallest distance between a leaf and a node.  The nodes that
-hold m+1 points within the smallest such reach bound the search: whatever begins beyond it
-is dropped, and what is left is replaced by its parts.  Where too much is left, each coordinate
-of the leaf goes on alone.  A far reading therefore meets only the near edge of a dense cluster.  At last, the coordinates of each leaf are compared with
-those of the few leaves left to it, as arrays.
+Distinct coordinates, with their multiplicity as weight, are divided into leaves of some ten
+thousand that lie together.  Most coordinates find their nearest within their own leaf, in one
+task.  Bounding boxes tell where a point of another leaf may be closer: only coordinates near such
+an edge are sent to that leaf, and it sends back only its coordinates that are nearest to one of them.
+
+Which leaves can matter to another is found from the whole group down.  Boxes give the largest and
+the smallest distance between a leaf and a node of the tree.  The nodes that hold m+1 points within
+the smallest such reach bound the search: whatever begins beyond it is dropped, and what is left is
+replaced by its parts.
 """
 
 from __future__ import annotations
@@ -21,125 +17,124 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
-from farspark.functions.geometry import box_max_sq, boxes_max_sq, boxes_min_sq
+from farspark.functions.geometry import boxes_max_sq, boxes_min_sq
+from farspark.operators.blocks import BOX, in_blocks
+from farspark.operators.closest import Closest, min_sq
 from farspark.operators.common import stored
-from farspark.session import job_dir
 
-LEAF = 128
-#: Nodes near a leaf beyond which each of its coordinates searches alone.
-CROWD = 100
-_CUTS = [i / 8 for i in range(1, 8)]
-_BOX = ["minx", "maxx", "miny", "maxy"]
+#: Coordinates per leaf.
+LEAF = 32_768
+#: Coordinates near some of a leaf's beyond which these search in smaller parts.
+CROWD = 2_000
+_ARRAYS = ["x", "y", "w"]
+_DOUBLES = ArrayType(DoubleType())
+_ASKED = (StructType().add("node", ArrayType(StringType())).add("x", ArrayType(_DOUBLES)).add("y", ArrayType(_DOUBLES))
+          .add("reach", ArrayType(_DOUBLES)))
+_FOUND = StructType().add("x", ArrayType(_DOUBLES)).add("y", ArrayType(_DOUBLES)).add("w", ArrayType(ArrayType(LongType())))
 
 
 def _tree(coords: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, int]:
-    """Nodes (keys, m, node, level, inner, size, box), the coordinates (keys, node, x, y, w) of leaves, and the depth.
+    """Nodes (keys, node, inner, size, box), the leaves (keys, node, m, x, y, w) with arrays of coordinates, and the depth.
 
     A node's name is that of the node it is a part of and one more letter; the root's is empty.
     """
-    spark, folder, level = coords.sparkSession, job_dir(coords.sparkSession, "tree"), 0
-    coords = coords.withColumn("node", F.lit(""))
-    schema = None
-    while True:
-        coords.write.parquet(f"{folder}/coords/level={level}")
-        coords = spark.read.schema(coords.schema).parquet(f"{folder}/coords/level={level}")
-        # Quantiles from a small sketch; it need not be exact, since any division is right.
-        nodes = coords.groupBy(*keys, "node").agg(
-            F.max("m").alias("m"), F.count("*").alias("n"), F.sum("w").alias("size"),
-            F.min("x").alias("minx"), F.max("x").alias("maxx"), F.min("y").alias("miny"), F.max("y").alias("maxy"),
-            F.percentile_approx("x", _CUTS, 200).alias("cuts_x"), F.percentile_approx("y", _CUTS, 200).alias("cuts_y"))
-        nodes = _with_cuts(nodes)
-        nodes.write.parquet(f"{folder}/nodes/level={level}")
-        schema = schema or nodes.schema
-        nodes = spark.read.schema(schema).parquet(f"{folder}/nodes/level={level}")
-        wide = nodes.filter("inner")
-        if wide.isEmpty():
-            break
-        at = F.when(F.col("along_x"), F.col("x")).otherwise(F.col("y"))
-        part = F.size(F.filter("cuts", lambda c: F.col("at") > c)) + F.size(F.filter("cuts", lambda c: F.col("at") >= c))
-        coords = (coords.join(wide.select(*keys, "node", "along_x", "cuts"), [*keys, "node"]).withColumn("at", at)
-                  .select(*keys, "m", "x", "y", "w", F.concat("node", F.char(part + 65)).alias("node")))
-        level += 1
-    nodes = spark.read.parquet(f"{folder}/nodes").drop("along_x", "cuts")
-    held = spark.read.parquet(f"{folder}/coords").join(nodes.filter("not inner").select(*keys, "node", "level"),
-                                                       [*keys, "node", "level"])
-    return nodes, held.select(*keys, "node", "x", "y", "w"), level
-
-
-def _with_cuts(nodes: DataFrame) -> DataFrame:
-    """Add where to cut a node along its longer side, and ``inner``, whether it must be divided."""
-    wide = F.col("maxx") - F.col("minx") >= F.col("maxy") - F.col("miny")
-    quantiles = F.when(F.col("along_x"), F.col("cuts_x")).otherwise(F.col("cuts_y"))
-    low, high = F.get("quantiles", F.lit(0)), F.get("quantiles", F.lit(len(_CUTS) - 1))
-    fences = F.array(low - 2 * (high - low), high + 2 * (high - low))
-    least, most = (F.when(F.col("along_x"), F.col(f"{end}x")).otherwise(F.col(f"{end}y")) for end in ("min", "max"))
-    stragglers = (least < F.get("fences", F.lit(0))) | (most > F.get("fences", F.lit(1)))
-    return (nodes.withColumn("along_x", wide).withColumn("quantiles", quantiles).withColumn("fences", fences)
-            .withColumn("inner", (F.col("n") > LEAF) | stragglers).withColumn("cuts", F.array_union("quantiles", "fences"))
-            .drop("n", "cuts_x", "cuts_y", "quantiles", "fences"))
+    leaves = stored(in_blocks(coords, keys, LEAF).groupBy(*keys, F.col("block").alias("node")).agg(
+        F.max("m").alias("m"), F.sum("w").alias("size"), F.min("x").alias("minx"), F.max("x").alias("maxx"),
+        F.min("y").alias("miny"), F.max("y").alias("maxy"), *[F.collect_list(c).alias(c) for c in _ARRAYS]), "leaves")
+    length = F.explode(F.sequence(F.lit(0), F.length("node")))
+    nodes = (leaves.select(*keys, "node", "size", *BOX, length.alias("length"))
+             .groupBy(*keys, F.expr("left(node, length)").alias("node"))
+             .agg(F.max(F.length("node") > F.col("length")).alias("inner"), F.sum("size").alias("size"),
+                  *[(F.min if b.startswith("min") else F.max)(b).alias(b) for b in BOX]))
+    depth = leaves.agg(F.max(F.length("node"))).first()[0]
+    return stored(nodes, "nodes"), leaves.select(*keys, "node", "m", *_ARRAYS), depth or 0
+
+
+def _spread(leaves: DataFrame, by: list[str]) -> DataFrame:
+    """``leaves`` in the session's number of tasks, also when joined: searching one takes long for its size."""
+    parts = int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return leaves.repartition(parts, *by).hint("merge")
 
 
 def _within_reach(pairs: DataFrame, query: list[str], far) -> DataFrame:
-    """Add ``reach``: the smallest ``far`` within which the nodes or coordinates of ``pairs`` hold more than m points."""
+    """Add ``reach``: the smallest ``far`` within which the nodes of ``pairs`` hold more than m points."""
     inside = F.sum("size").over(Window.partitionBy(*query).orderBy("far").rowsBetween(Window.unboundedPreceding, 0))
     return (pairs.withColumn("far", far).withColumn("reach", F.when(inside > F.col("m"), F.col("far")))
             .withColumn("reach", F.min("reach").over(Window.partitionBy(*query))).drop("far"))
 
 
+@F.pandas_udf(_ASKED)
+def _asked_of_each(x: pd.Series, y: pd.Series, w: pd.Series, m: pd.Series, reach: pd.Series, query: pd.Series, nodes: pd.Series,
+                   minx: pd.Series, maxx: pd.Series, miny: pd.Series, maxy: pd.Series, crowd: pd.Series) -> pd.DataFrame:
+    """Which coordinates of a leaf must ask which leaves; those that need not ask any come with a null."""
+    out = []
+    with np.errstate(over="ignore"):
+        for ax, ay, weights, most, bound, own, names, *boxes, near in zip(x, y, w, m, reach, query, nodes, minx, maxx, miny, maxy, crowd):
+            found = Closest(ax, ay, weights, most, near).reach(ax, ay)
+            limit, asks, asking = np.minimum(found, bound), {}, np.zeros(len(ax), bool)
+            for name, *box in zip(names, *boxes):
+                if name != own:
+                    edge = min_sq((ax, ax), (ay, ay), *box)
+                    who = (edge < found) & (edge <= bound)
+                    asking |= who
+                    asks[name] = who
+            asks = {None: ~asking, own: asking} | asks
+            asks = {name: who for name, who in asks.items() if who.any()}
+            out.append([list(asks), *[[values[who] for who in asks.values()] for values in (ax, ay)],
+                        [(found if name is None else limit)[who] for name, who in asks.items()]])
+    return pd.DataFrame(out, columns=["node", "x", "y", "reach"])
+
+
 def _near_leaves(nodes: DataFrame, held: DataFrame, keys: list[str], depth: int) -> DataFrame:
-    """(keys, query, leaf, x, y, node, m): for each query, all leaves that may hold one of the m+1 nearest of its points.
+    """(keys, query, node, x, y, reach): for each leaf, its coordinates that may have one of their m+1 nearest in ``node``.
 
-    A query is a whole leaf, with null x and y, or one of its coordinates.
+    ``reach`` bounds the squared distance to the last of them.  It is exact where ``node`` is null: these
+    coordinates have all in their own leaf.  The others are found under their own leaf as well.
     """
-    box, query = [f"own_{b}" for b in _BOX], [*keys, "query"]
-    near, none = boxes_min_sq(*box, *_BOX), F.lit(None).cast("double")
-    own = nodes.filter("not inner").select(*keys, "m", F.col("node").alias("query"), F.col("node").alias("leaf"), none.alias("x"),
-                                           none.alias("y"), *[F.col(b).alias(c) for b, c in zip(_BOX, box)])
-    parts = nodes.select(*keys, "node", "inner", "size", *_BOX)
+    own, query = [f"own_{b}" for b in BOX], [*keys, "query"]
+    leaves = (nodes.filter("not inner").select(*keys, F.col("node").alias("query"), *[F.col(b).alias(c) for b, c in zip(BOX, own)])
+              .join(held.select(*keys, F.col("node").alias("query"), "m"), query))
+    tree = nodes.select(*keys, "node", "inner", "size", *BOX)
 
     def pruned(pairs: DataFrame) -> DataFrame:
-        return _within_reach(pairs, query, boxes_max_sq(*box, *_BOX)).filter(near <= F.col("reach")).drop("reach")
+        return (_within_reach(pairs, query, boxes_max_sq(*own, *BOX))
+                .filter(boxes_min_sq(*own, *BOX) <= F.col("reach")))
 
-    pairs = own.join(parts.filter("node = ''"), keys)
+    pairs = pruned(leaves.join(tree.filter("node = ''"), keys))
     for _ in range(depth):
-        split = (pairs.filter("inner").withColumnRenamed("node", "whole").drop("inner", "size", *_BOX)
-                 .join(parts.filter("node <> ''").withColumn("whole", F.expr("left(node, length(node) - 1)")), [*keys, "whole"])
+        split = (pairs.filter("inner").withColumnRenamed("node", "whole").drop("inner", "size", "reach", *BOX)
+                 .join(tree.filter("node <> ''").withColumn("whole", F.expr("left(node, length(node) - 1)")), [*keys, "whole"])
                  .drop("whole"))
-        left = stored(pruned(pairs.filter("not inner").unionByName(split))
-                      .withColumn("crowd", F.count("*").over(Window.partitionBy(*query))), "near-nodes")
-        # A sparse leaf beside a dense cluster reaches far into it; its coordinates, taken alone, don't.
-        crowded = F.col("x").isNull() & (F.col("crowd") > CROWD)
-        spots = held.select(*keys, F.col("node").alias("leaf"), "x", "y")
-        alone = (left.filter(crowded).drop("x", "y", *box).join(spots, [*keys, "leaf"])
-                 .withColumns({"query": F.concat_ws(" ", "leaf", "x", "y"), **{c: F.col(c[-1]) for c in box}}))
-        pairs = left.filter(~crowded).unionByName(pruned(alone)).drop("crowd")
-
-    pairs = stored(pairs, "near-leaves")
-    # The coordinates of the nearest leaves tell the reach more closely than their boxes.
-    before = F.sum("size").over(Window.partitionBy(*query).orderBy("near", "node").rowsBetween(Window.unboundedPreceding, -1))
-    first = pairs.withColumn("near", near).withColumn("before", before).filter(F.coalesce("before", F.lit(0)) <= F.col("m"))
-    spots = first.select(*query, "m", "node", *box).join(held.withColumnRenamed("w", "size"), [*keys, "node"])
-    reach = _within_reach(spots, query, box_max_sq("x", "y", *box)).groupBy(*query).agg(F.max("reach").alias("reach"))
-    return pairs.join(reach, query).filter(near <= F.col("reach")).select(*query, "leaf", "x", "y", "node", "m")
-
-
-@F.pandas_udf(ArrayType(DoubleType()))
-def _reach_of_each(x: pd.Series, y: pd.Series, others_x: pd.Series, others_y: pd.Series, weights: pd.Series, m: pd.Series) -> pd.Series:
-    """For each coordinate of a leaf, the distance within which it has more than m of the others' points."""
+        pairs = stored(pruned(pairs.filter("not inner").drop("reach").unionByName(split)), "near-nodes")
+    near = pairs.groupBy(*query).agg(F.max("reach").alias("bound"), *[F.collect_list(c).alias(f"all_{c}") for c in ("node", *BOX)])
+    asked = _asked_of_each(*_ARRAYS, "m", "bound", "query", "all_node", *[f"all_{b}" for b in BOX], F.lit(CROWD))
+    return (_spread(held.withColumnRenamed("node", "query"), query).join(near, query)
+            .select(*query, asked.alias("asked"))
+            .select(*query, F.inline(F.arrays_zip("asked.node", "asked.x", "asked.y", "asked.reach"))))
+
+
+@F.pandas_udf(_FOUND)
+def _nearest_to_each(x: pd.Series, y: pd.Series, w: pd.Series, m: pd.Series, asked_x: pd.Series, asked_y: pd.Series,
+                     reach: pd.Series, crowd: pd.Series) -> pd.DataFrame:
+    """For each list of coordinates that a leaf is asked for, those of its own that are nearest to one of them."""
     out = []
     with np.errstate(over="ignore"):
-        for ax, ay, bx, by, w, most in zip(x, y, others_x, others_y, weights, m):
-            dx, dy = ax[:, None] - bx, ay[:, None] - by
-            squares = dx * dx + dy * dy
-            # Each coordinate holds one point at least, so m + 1 of them suffice.
-            near = np.argpartition(squares, min(most, len(bx) - 1), axis=1)[:, :most + 1]
-            near = np.take_along_axis(near, np.argsort(np.take_along_axis(squares, near, 1), axis=1), 1)
-            last = np.argmax(np.cumsum(w[near], axis=1) > most, axis=1)
-            rows = np.arange(len(ax))
-            out.append(np.sqrt(squares[rows, near[rows, last]]))
-    return pd.Series(out)
+        for *arrays, most, all_x, all_y, limits, near in zip(x, y, w, m, asked_x, asked_y, reach, crowd):
+            leaf = Closest(*arrays, most, near)
+            found = [leaf.near(*asked) for asked in zip(all_x, all_y, limits)]
+            out.append([[values[some] for some in found] for values in arrays])
+    return pd.DataFrame(out, columns=_ARRAYS)
+
+
+@F.pandas_udf(_DOUBLES)
+def _reach_of_each(x: pd.Series, y: pd.Series, others_x: pd.Series, others_y: pd.Series, weights: pd.Series, m: pd.Series,
+                   crowd: pd.Series) -> pd.Series:
+    """For each coordinate, the squared distance within which it has more than m of the others' points."""
+    with np.errstate(over="ignore"):
+        return pd.Series([Closest(*others, most, near).reach(ax, ay)
+                          for ax, ay, *others, most, near in zip(x, y, others_x, others_y, weights, m, crowd)])
 
 
 def reach_to_neighbours(points: DataFrame, keys, m: str = "m") -> DataFrame:
@@ -149,13 +144,18 @@ def reach_to_neighbours(points: DataFrame, keys, m: str = "m") -> DataFrame:
     of at most m points.
     """
     keys = list(keys)
-    coords = points.groupBy(*keys, "x", "y").agg(F.max(m).alias("m"), F.count("*").alias("w"))
+    coords = stored(points.groupBy(*keys, "x", "y").agg(F.max(m).alias("m"), F.count("*").alias("w")), "coordinates")
     nodes, held, depth = _tree(coords, keys)
-    arrays = stored(held.groupBy(*keys, "node").agg(*[F.collect_list(c).alias(f"all_{c}") for c in ("x", "y", "w")]), "leaves")
-    others = (_near_leaves(nodes, held, keys, depth).join(arrays, [*keys, "node"]).groupBy(*keys, "query", "leaf", "x", "y")
-              .agg(F.max("m").alias("m"), *[F.flatten(F.collect_list(f"all_{c}")).alias(f"others_{c}") for c in ("x", "y", "w")]))
-    own = {c: F.when(F.col(c).isNull(), F.col(f"all_{c}")).otherwise(F.array(c)) for c in ("x", "y")}
-    reach = (others.join(arrays.withColumnRenamed("node", "leaf"), [*keys, "leaf"]).withColumns(own)
-             .withColumn("min_d", _reach_of_each("x", "y", "others_x", "others_y", "others_w", "m"))
-             .select(*keys, F.inline(F.arrays_zip("x", "y", "min_d"))))
+    near = stored(_near_leaves(nodes, held, keys, depth), "near-leaves")
+
+    asked = near.filter("node is not null")
+    lists = asked.groupBy(*keys, "node").agg(*[F.collect_list(c).alias(f"asked_{c}") for c in ("query", "x", "y", "reach")])
+    answers = (_spread(held, [*keys, "node"]).join(lists, [*keys, "node"])
+               .withColumn("found", _nearest_to_each(*_ARRAYS, "m", "asked_x", "asked_y", "asked_reach", F.lit(CROWD)))
+               .select(*keys, "m", F.inline(F.arrays_zip(F.col("asked_query").alias("query"), "found.x", "found.y", "found.w"))))
+    others = answers.groupBy(*keys, "query").agg(F.max("m").alias("m"), *[F.flatten(F.collect_list(c)).alias(f"others_{c}") for c in _ARRAYS])
+    edge = (_spread(asked.filter("node = query").select(*keys, "query", "x", "y"), [*keys, "query"]).join(others, [*keys, "query"])
+            .withColumn("reach", _reach_of_each("x", "y", *[f"others_{c}" for c in _ARRAYS], "m", F.lit(CROWD))))
+    reach = (near.filter("node is null").select(*keys, "x", "y", "reach").unionByName(edge.select(*keys, "x", "y", "reach"))
+             .select(*keys, F.inline(F.arrays_zip("x", "y", "reach"))).withColumn("min_d", F.sqrt("reach")).drop("reach"))
     return points.join(stored(reach, "reach"), [*keys, "x", "y"], "left").select(*keys, "point_id", "min_d")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from farspark.operators import nearest, neighbors
+from farspark.operators.closest import Closest
 from tests.test_far_readings import FAR
 from tests.test_properties import SCHEMA, random_sets
 
@@ -54,3 +55,32 @@ def test_only_the_near_edge_of_a_cluster_is_searched(spark):
     nodes, held, depth = nearest._tree(coords, ["set_id"])
     per_leaf = nearest._near_leaves(nodes, held, ["set_id"], depth).groupBy("query").count().agg({"count": "max"}).first()[0]
     assert per_leaf < 200
+
+
+def test_only_coordinates_at_the_edge_leave_their_leaf(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LEAF", 4_000)
+    rng = np.random.default_rng(5)
+    # Made-up readings: a dense cluster and some far ones, each in its own direction.
+    x, y = rng.normal(0, 1, (2, 20_000))
+    x[:100], y[:100] = x[:100] * 1e5, y[:100] * 1e5
+    coords = spark.createDataFrame([(1, 5, float(a), float(b), 1) for a, b in zip(x, y)], "set_id int, m int, x double, y double, w long")
+    nodes, held, depth = nearest._tree(coords, ["set_id"])
+    near = nearest._near_leaves(nodes, held, ["set_id"], depth)
+    sent = dict(map(tuple, near.selectExpr("node is null as settled", "size(x) as n").groupBy("settled").sum("n").collect()))
+    assert sent[True] > 16_000
+    assert 0 < sent[False] < 10_000
+
+
+@pytest.mark.parametrize("crowd", [3, 2000])
+def test_closest_of_a_block_equal_brute_force(crowd):
+    rng = np.random.default_rng(6)
+    x, y = np.round(rng.normal(0, 1, (2, 700)), 1) * np.where(rng.random(700) < 0.05, 1e6, 1)
+    w = rng.integers(1, 4, 700)
+    squares = (x[:, None] - x) ** 2 + (y[:, None] - y) ** 2
+    for m in (0, 7, int(w.sum()) - 1, int(w.sum())):
+        block = Closest(x, y, w, m, crowd)
+        expected = [np.append(np.repeat(s, w)[np.argsort(np.repeat(s, w))], np.inf)[m] for s in squares]
+        assert block.reach(x, y).tolist() == expected
+        limit = np.full(700, 0.5)
+        some = block.near(x[:50], y[:50], limit[:50])
+        assert some.tolist() == np.flatnonzero((squares[:50] <= np.minimum(expected, limit)[:50, None]).any(axis=0)).tolist()
